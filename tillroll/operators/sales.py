@@ -279,3 +279,46 @@ def order_summary(purchases: DataFrame) -> DataFrame:
         F.sum("final_total").alias("order_total"),
         F.count_distinct("product_category").alias("categories"),
         F.min("purchase_timestamp").alias("first_purchase_time"))
+
+
+# Sales tax rate applied to the discounted subtotal (shipping is untaxed).
+TAX_RATE = "0.08"
+
+
+def _cents(x: Column) -> Column:
+    return F.round(x, 2)
+
+
+def reprice_purchases(purchases: DataFrame, tax_rate: str = TAX_RATE) -> DataFrame:
+    """Recomputed subtotal, tax and total per purchase row, and whether the
+    stated total disagrees by more than a cent.
+
+    Arithmetic is decimal, rounding half up to cents: subtotal = price x
+    quantity; tax = (subtotal - discount) x rate; total = subtotal - discount
+    + tax + shipping. Missing discount or shipping counts as 0; missing price
+    or quantity leaves all three NULL.
+    """
+    money = "decimal(20,6)"
+    price = F.col("unit_price").cast(money)
+    qty = F.col("quantity").cast("decimal(20,0)")
+    discount = F.coalesce(F.col("discount_amount").cast(money), F.lit(0).cast(money))
+    shipping = F.coalesce(F.col("shipping_cost").cast(money), F.lit(0).cast(money))
+    known = price.isNotNull() & qty.isNotNull()
+    subtotal = F.when(known, _cents(price * qty))
+    tax = F.when(known, _cents((subtotal - discount) * F.lit(tax_rate).cast("decimal(6,4)")))
+    total = F.when(known, _cents(subtotal - discount + tax + shipping))
+    stated = F.col("final_total")
+    mismatch = (total.isNull() | stated.isNull()
+                | (F.abs(total.cast("double") - stated) > F.lit(0.01)))
+    return purchases.select(
+        "event_id", subtotal.cast("double").alias("subtotal"), tax.cast("double").alias("tax_amount"),
+        total.cast("double").alias("final_total"), stated.alias("stated_final_total"),
+        F.coalesce(mismatch, F.lit(True)).alias("mismatch"))
+
+
+def trailing_history(daily: DataFrame, days: int = 1000) -> DataFrame:
+    """The (purchase_date, revenue) series from ``days`` before its own last
+    date onwards; rows without a date are dropped."""
+    series = daily.where(F.col("purchase_date").isNotNull()).select("purchase_date", "revenue")
+    last = series.agg(F.max("purchase_date")).scalar()
+    return series.where(F.col("purchase_date") >= F.date_sub(last, days))

@@ -19,7 +19,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, bronze, config, customers, events, gold, reviews, sales, status
+from tillroll.operators import (audit, bronze, classifier, config, customers, events, files, forecast, gold,
+                                reviews, sales, sentiment, status)
 from tillroll.plans import refresh
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
@@ -393,3 +394,74 @@ def review_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def review_rating_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_rating_by_category(loaded_reviews(spark, root))
+
+
+def reprice_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return sales.reprice_purchases(bronze_purchase_rows(spark, root))
+
+
+def trailing_history(spark: SparkSession, root: str) -> DataFrame:
+    return sales.trailing_history(sales.daily_sales(sales_fact(spark, root)), days=1000)
+
+
+# Files ----------------------------------------------------------------------
+
+def file_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return landing.file_catalog(read_table(spark, root, "image_catalog"), "*.jpg")
+
+
+def image_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    return files.duplicate_files(read_table(spark, root, "image_catalog"))
+
+
+# Forecast, classifier, sentiment ---------------------------------------------
+
+FORECAST_DAYS = 300
+
+
+def forecast_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the trailing daily revenue series, keeps the model, forecasts 300 days."""
+    history = trailing_history(spark, root)
+    model_path = f"{fresh_folder(spark, 'forecast_model')}"
+    forecast.fit_forecast(history, "purchase_date", "revenue").write.mode("overwrite").parquet(model_path)
+    return forecast.forecast_from_model(spark.read.parquet(model_path), FORECAST_DAYS, level=0.95)
+
+
+def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_summary(forecast_daily_revenue(spark, root))
+
+
+def _segment_model(spark: SparkSession, root: str):
+    features = customers.customer_features(customer_dimension(spark, root))
+    train, holdout = classifier.split_holdout(features, 0.2, seed=42)
+    return classifier.train_classifier(train, seed=42), features, holdout
+
+
+def train_segment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Trains on 80% of customers, saves the model and holdout metrics,
+    and returns the holdout predictions."""
+    model, _, holdout = _segment_model(spark, root)
+    out = fresh_folder(spark, "segment_classifier")
+    model.write().overwrite().save(f"{out}/model")
+    predictions = classifier.holdout_predictions(model, holdout)
+    predictions.write.mode("overwrite").parquet(f"{out}/holdout")
+    scored = spark.read.parquet(f"{out}/holdout")
+    classifier.classifier_metrics(scored).write.mode("overwrite").parquet(f"{out}/metrics")
+    return scored
+
+
+def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.classifier_metrics(train_segment_classifier(spark, root))
+
+
+def predict_segments(spark: SparkSession, root: str) -> DataFrame:
+    model, features, _ = _segment_model(spark, root)
+    return classifier.predict_segments(model, features, customer_dimension(spark, root))
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.prediction_accuracy(predict_segments(spark, root))
+
+
+def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.review_sentiment(loaded_reviews(spark, root))

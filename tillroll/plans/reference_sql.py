@@ -518,6 +518,33 @@ SELECT run_id, run_timestamp, execution_status, events_generated, execution_time
   CASE WHEN pos = 1 THEN NULL WHEN customer_lifecycle_checksum IS NULL OR p6 IS NULL THEN true
        ELSE customer_lifecycle_checksum <> p6 END AS customer_lifecycle_changed
 FROM w ORDER BY run_timestamp DESC, run_id DESC LIMIT 20""",
+
+    "reprice_purchases": _with(BRONZE + """,
+d AS (SELECT event_id, final_total AS stated_final_total,
+  CAST(unit_price AS DECIMAL(20,6)) AS p, CAST(quantity AS DECIMAL(20,0)) AS q,
+  COALESCE(CAST(discount_amount AS DECIMAL(20,6)), 0) AS disc,
+  COALESCE(CAST(shipping_cost AS DECIMAL(20,6)), 0) AS ship FROM stg_purchases),
+s AS (SELECT *, round(p * q, 2) AS sub FROM d),
+t AS (SELECT *, round((sub - disc) * 0.08, 2) AS tax FROM s)""",
+        """SELECT event_id, CAST(sub AS DOUBLE) AS subtotal, CAST(tax AS DOUBLE) AS tax_amount,
+  CAST(round(sub - disc + tax + ship, 2) AS DOUBLE) AS final_total, stated_final_total,
+  COALESCE(sub IS NULL OR stated_final_total IS NULL
+    OR abs(CAST(round(sub - disc + tax + ship, 2) AS DOUBLE) - stated_final_total) > 0.01, true) AS mismatch
+FROM t"""),
+
+    "trailing_history": _with(GOLD + """,
+daily AS (SELECT purchase_date, sum(final_total) AS revenue FROM fct_sales
+  WHERE purchase_date IS NOT NULL GROUP BY purchase_date)""",
+        """SELECT purchase_date, revenue FROM daily
+WHERE purchase_date >= (SELECT max(purchase_date) FROM daily) - INTERVAL 1000 DAY"""),
+
+    "file_catalog": """SELECT path, relative_path, length, modification_time FROM image_catalog
+WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^.*\\.jpg$')""",
+
+    "image_duplicate_files": """WITH d AS (SELECT path, md5(content) AS content_md5, octet_length(content) AS len
+  FROM image_catalog WHERE octet_length(content) > 0),
+g AS (SELECT content_md5, len, count(*) AS copies, min(path) AS first FROM d GROUP BY ALL HAVING count(*) >= 2)
+SELECT d.path, d.content_md5, g.copies, d.path = g.first AS is_first FROM d JOIN g USING (content_md5, len)""",
 }
 
 

@@ -75,3 +75,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers of a local session.
+
+    Steps that run Python on executors (pandas UDFs) import their helpers from
+    this package. On a cluster, install the package on the executors or pass
+    it with ``--py-files``; a local session gets a zip of the package added
+    with ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import os
+    import zipfile
+
+    import tillroll
+
+    package_dir = os.path.dirname(os.path.abspath(tillroll.__file__))
+    folder = tempfile.mkdtemp(prefix="tillroll-code-")
+    archive = os.path.join(folder, "tillroll.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
