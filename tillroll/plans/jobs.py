@@ -24,7 +24,10 @@ from tillroll.operators import (audit, bronze, classifier, config, customers, ev
 from tillroll.plans import refresh
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
-from tillroll.sources.tables import CONFIG_TABLES, read_config, read_table
+from tillroll.sources.tables import CONFIG_TABLES, read_config, read_table, table_path
+from tillroll.streaming import refresh as stream_refresh
+from tillroll.streaming import sources as streaming_sources
+from tillroll.streaming import state as stream_state
 
 REPORT_CLOCK = datetime(2026, 1, 1)
 REPORT_DATE = date(2026, 1, 1)
@@ -465,3 +468,61 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.review_sentiment(loaded_reviews(spark, root))
+
+
+# Streams ----------------------------------------------------------------------
+
+RAW_COLUMNS = ["event_id", "event_type", "timestamp", "raw_data", "created_at"]
+
+
+def _raw_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_sources.table_stream(spark, table_path(root, "raw_events"))
+
+
+def _route_counts(table: DataFrame, names: list[str]) -> DataFrame:
+    counts = table.agg(*[F.count_if(F.col("route") == n).alias(n) for n in names])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("rows")) for n in names])))
+
+
+def stream_new_events(spark: SparkSession, root: str) -> DataFrame:
+    """Delivers the raw table as a stream (until caught up); returns what was delivered."""
+    layout = stream_refresh.StreamLayout(fresh_folder(spark, "stream"))
+    stream_refresh.deliver_events(_raw_stream(spark, root), layout, available_now=True).awaitTermination()
+    return stream_refresh.read_delivered(spark, layout, RAW_COLUMNS)
+
+
+def stream_raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the raw table into both bronze tables; returns their row counts."""
+    layout = stream_refresh.StreamLayout(fresh_folder(spark, "stream"))
+    stream_refresh.stream_to_bronze(_raw_stream(spark, root), layout, available_now=True).awaitTermination()
+    return _route_counts(spark.read.parquet(layout.bronze), [bronze.CUSTOMERS, bronze.PURCHASES])
+
+
+def stream_raw_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the streaming refresh on demand until caught up; returns gold row counts."""
+    layout = stream_refresh.StreamLayout(fresh_folder(spark, "stream"))
+    stream_refresh.stream_to_gold(_raw_stream(spark, root), layout, available_now=True).awaitTermination()
+    dim, fct = stream_refresh.read_gold(spark, layout)
+    return (dim.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("dim_customers").alias("table_name"), "rows")
+               .unionByName(fct.agg(F.count(F.lit(1)).alias("rows"))
+                               .select(F.lit("fct_sales").alias("table_name"), "rows")))
+
+
+def stream_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the change log into the status table as a stream; returns the result."""
+    out = fresh_folder(spark, "status_stream")
+    base = read_table(spark, root, "customer_status")
+    changes = streaming_sources.table_stream(spark, table_path(root, "status_changes"))
+    stream_state.stream_status_merge(changes, base, f"{out}/updates", f"{out}/_checkpoint",
+                                     clock=lambda: REPORT_CLOCK).awaitTermination()
+    return stream_state.current_status(spark, base, f"{out}/updates")
+
+
+def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps per-customer purchase state from the raw stream; returns it."""
+    out = fresh_folder(spark, "customer_state")
+    base = read_table(spark, root, "customer_status")
+    stream_state.stream_customer_state(_raw_stream(spark, root), base, f"{out}/state", f"{out}/status",
+                                       f"{out}/_checkpoint", clock=lambda: REPORT_CLOCK).awaitTermination()
+    return stream_state.current_customer_state(spark, f"{out}/state")

@@ -545,6 +545,20 @@ WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^.*\\.jpg$')""",
   FROM image_catalog WHERE octet_length(content) > 0),
 g AS (SELECT content_md5, len, count(*) AS copies, min(path) AS first FROM d GROUP BY ALL HAVING count(*) >= 2)
 SELECT d.path, d.content_md5, g.copies, d.path = g.first AS is_first FROM d JOIN g USING (content_md5, len)""",
+
+    "stream_new_events": "SELECT event_id, event_type, timestamp, raw_data, created_at FROM raw_events",
+
+    "stream_raw_to_bronze": _with(BRONZE, """SELECT 'stg_customers' AS table_name, count(*) AS rows
+FROM stg_customers UNION ALL SELECT 'stg_purchases', count(*) FROM stg_purchases"""),
+
+    "stream_customer_state": _with(BRONZE, """SELECT customer_id, count(*) AS total_orders,
+  COALESCE(sum(final_total), 0) AS total_spent, max(purchase_timestamp) AS last_purchase_timestamp
+FROM stg_purchases GROUP BY customer_id"""),
+
+    "stream_status_merge": _with(STATUS_MERGE, "SELECT * FROM merged"),
+
+    "stream_raw_to_gold": _with(GOLD, """SELECT 'dim_customers' AS table_name, count(*) AS rows FROM dim_customers
+UNION ALL SELECT 'fct_sales', count(*) FROM fct_sales"""),
 }
 
 
