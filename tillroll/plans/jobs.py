@@ -75,9 +75,11 @@ def category_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
     segments = read_table(spark, root, "customer_segments")
-    # The configuration table is small and fixed in size; its names become columns.
-    names = [r.segment_name for r in segments.select("segment_name").collect()
-             if r.segment_name is not None]
+    # The configuration table is small and fixed in size; its names become
+    # columns, highest configured order value first.
+    names = [r.segment_name for r in segments.where(F.col("segment_name").isNotNull())
+             .orderBy(F.col("avg_order_value").desc_nulls_last(), "segment_name")
+             .select("segment_name").collect()]
     return sales.revenue_pivot(sales_fact(spark, root), names)
 
 
