@@ -24,7 +24,7 @@ from tillroll.operators import (audit, bronze, classifier, config, customers, ev
 from tillroll.plans import refresh
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
-from tillroll.sources.tables import CONFIG_TABLES, read_config, read_table, table_path
+from tillroll.sources.tables import CONFIG_TABLES, read_config, read_table, spread, table_path
 from tillroll.streaming import refresh as stream_refresh
 from tillroll.streaming import sources as streaming_sources
 from tillroll.streaming import state as stream_state
@@ -34,7 +34,8 @@ REPORT_DATE = date(2026, 1, 1)
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_events")
+    """The raw event log, spread over the cluster before payloads are parsed."""
+    return spread(read_table(spark, root, "raw_events"))
 
 
 def bronze_customer_rows(spark: SparkSession, root: str) -> DataFrame:

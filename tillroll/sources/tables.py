@@ -31,3 +31,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_config(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six configuration tables by name."""
     return {name: read_table(spark, root, name) for name in CONFIG_TABLES}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when its scan is narrower.
+
+    A table stored as a few very large row groups is read by a few tasks, and
+    any heavy per-row work after the scan (parsing JSON payloads) would run on
+    those few cores. Such input is redistributed round-robin first; input
+    that already has enough partitions (any large table) is left untouched,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
