@@ -98,28 +98,34 @@ def historical_patterns(raw: DataFrame, as_of: date, days: int = 30,
     if "event_date" in raw.columns:
         recent = recent.where(F.col("event_date") >= F.lit(start.date()))
     day = F.date_format(F.to_date("timestamp"), "yyyy-MM-dd")
-    doc = F.try_parse_json(F.col("raw_data"))
-    rows = recent.select(
-        day.alias("_day"),
-        F.date_format(F.date_trunc("week", F.col("timestamp")), "yyyy-MM-dd").alias("_week"),
-        F.col("event_type"),
-        F.when(F.col("event_type") == "purchase",
-               F.try_variant_get(doc, "$.data.pricing.final_total", "double")).alias("_total"),
-        F.when(F.col("event_type") == profile_type,
-               F.try_variant_get(doc, "$.customer_id", "string")).alias("_customer"))
-    daily = rows.groupBy("_day").agg(F.count(F.lit(1)).cast("double").alias("value")) \
-        .select(F.lit("Daily Events").alias("metric"), F.col("_day").alias("time_period"), "value")
-    weekly = rows.where(F.col("event_type") == "purchase").groupBy("_week") \
-        .agg(F.sum("_total").alias("value")) \
-        .select(F.lit("Weekly Revenue").alias("metric"), F.col("_week").alias("time_period"), "value")
-    profiles = rows.where(F.col("event_type") == profile_type).groupBy("_day") \
-        .agg(F.count_distinct("_customer").cast("double").alias("value")) \
-        .select(F.lit("New Customers").alias("metric"), F.col("_day").alias("time_period"), "value")
+    week = F.date_format(F.date_trunc("week", F.col("timestamp")), "yyyy-MM-dd")
+    is_purchase = F.col("event_type") == "purchase"
+    is_profile = F.col("event_type") == profile_type
+    doc = F.when(is_purchase | is_profile, F.try_parse_json(F.col("raw_data")))
+    # One pass: each recent row contributes to every metric it belongs to.
+    entries = F.array(
+        F.struct(F.lit("Daily Events").alias("metric"), day.alias("time_period"),
+                 F.lit(None).cast("double").alias("_total"), F.lit(None).cast("string").alias("_customer")),
+        F.when(is_purchase, F.struct(
+            F.lit("Weekly Revenue").alias("metric"), week.alias("time_period"),
+            F.try_variant_get(doc, "$.data.pricing.final_total", "double").alias("_total"),
+            F.lit(None).cast("string").alias("_customer"))),
+        F.when(is_profile, F.struct(
+            F.lit("New Customers").alias("metric"), day.alias("time_period"),
+            F.lit(None).cast("double").alias("_total"),
+            F.try_variant_get(doc, "$.customer_id", "string").alias("_customer"))))
+    rows = recent.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    agg = rows.groupBy("metric", "time_period").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_total").alias("_sum"),
+        F.count_distinct("_customer").alias("_distinct"))
+    metric = F.col("metric")
+    value = (F.when(metric == "Daily Events", F.col("_n").cast("double"))
+              .when(metric == "Weekly Revenue", F.col("_sum"))
+              .otherwise(F.col("_distinct").cast("double")))
     descriptions = F.create_map(*[F.lit(x) for kv in HISTORY_METRICS.items() for x in kv])
-    stacked = daily.unionByName(weekly).unionByName(profiles)
-    return (stacked.select("metric", "time_period", "value",
-                           F.element_at(descriptions, F.col("metric")).alias("description"))
-                   .orderBy("metric", "time_period"))
+    return (agg.select("metric", "time_period", value.alias("value"),
+                       F.element_at(descriptions, metric).alias("description"))
+               .orderBy("metric", "time_period"))
 
 
 # Layer, table name and the column of ``layer_counts`` holding its size.
