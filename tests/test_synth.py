@@ -1,0 +1,62 @@
+"""Synthetic data: repeatable under any partitioning, loads cleanly, follows the configuration."""
+
+import os
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
+
+from tillroll.operators import bronze, synth
+from tillroll.sources.tables import read_config
+
+NOW = datetime(2026, 1, 1)
+
+
+def _config(spark, data_root):
+    return synth.Config(read_config(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_same_rows_under_any_partitioning(spark, data_root):
+    cfg = _config(spark, data_root)
+    a = synth.synth_customers(spark, cfg, NOW, 3, scale=0.02, partitions=1)
+    b = synth.synth_customers(spark, cfg, NOW, 3, scale=0.02, partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+    pa = synth.synth_purchases(a, cfg, 300, NOW, 3, partitions=1)
+    pb = synth.synth_purchases(b, cfg, 300, NOW, 3, partitions=5)
+    assert sorted(pa.collect()) == sorted(pb.collect())
+    other = synth.synth_purchases(a, cfg, 300, NOW, 4)
+    assert sorted(other.collect()) != sorted(pa.collect())
+
+
+def test_generated_events_load_through_bronze(spark, data_root):
+    cfg = _config(spark, data_root)
+    people = synth.synth_customers(spark, cfg, NOW, 5, scale=0.02)
+    purchases = synth.synth_purchases(people, cfg, 2000, NOW, 5)
+    profiles = synth.synth_profiles(people, cfg, 500, NOW, 5)
+    backfill = synth.backfill_purchases(people, cfg, date(2025, 12, 1), date(2025, 12, 7), 40, 5)
+    for events in (purchases, profiles, backfill):
+        assert bronze.quarantine_events(events).count() == 0
+    assert bronze.bronze_purchases(purchases, NOW).count() == 2000
+    assert bronze.bronze_customers(profiles, NOW).count() == 500
+    ids = purchases.select("event_id").distinct().count()
+    assert ids == 2000
+
+
+def test_distributions_follow_configuration(spark, data_root):
+    cfg = _config(spark, data_root)
+    people = synth.synth_customers(spark, cfg, NOW, 11, scale=0.2)
+    core = people.where(F.col("customer_type") == "CORE_LOYAL")
+    n = core.count()
+    total_weight = sum(cfg.segment_weight.values())
+    shares = {r.customer_segment: r["count"] / n for r in core.groupBy("customer_segment").count().collect()}
+    for name, w in cfg.segment_weight.items():
+        assert abs(shares.get(name, 0.0) - w / total_weight) < 0.03
+    ages = people.agg(F.avg("age"), F.min("age"), F.max("age")).first()
+    assert abs(ages[0] - cfg.number("age_mean", 42.0)) < 1.5 and ages[1] >= 18 and ages[2] <= 80
+    assert people.select("customer_id").distinct().count() == people.count()
+    purchases = bronze.bronze_purchases(synth.synth_purchases(people, cfg, 4000, NOW, 11), NOW)
+    q = purchases.groupBy("customer_segment").agg(F.avg("quantity").alias("q")).collect()
+    means = {r.customer_segment: r.q for r in q}
+    assert abs(means["occasional"] - 1.0 - 0.37) < 0.15
+    hours = purchases.groupBy(F.hour("purchase_timestamp").alias("h")).count()
+    by_hour = {r.h: r["count"] for r in hours.collect()}
+    assert by_hour.get(19, 0) > 3 * by_hour.get(2, 0)

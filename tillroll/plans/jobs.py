@@ -14,13 +14,13 @@ give the same rows; pass another ``now`` to the operators for live runs.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (audit, bronze, classifier, config, customers, events, files, forecast, gold,
-                                reviews, sales, sentiment, status)
+                                reviews, sales, sentiment, status, synth)
 from tillroll.plans import refresh
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
@@ -529,3 +529,51 @@ def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
     stream_state.stream_customer_state(_raw_stream(spark, root), base, f"{out}/state", f"{out}/status",
                                        f"{out}/_checkpoint", clock=lambda: REPORT_CLOCK).awaitTermination()
     return stream_state.current_customer_state(spark, f"{out}/state")
+
+
+
+# Synthetic data -----------------------------------------------------------------
+# Sized from the given tables so the generated volume follows the real one.
+
+SYNTH_SEED = 42
+
+
+def _synth_setup(spark: SparkSession, root: str):
+    cfg = synth.Config(read_config(spark, root))
+    lifecycle_total = sum(r.customer_count for r in cfg.lifecycle.values())
+    known = read_table(spark, root, "customer_status").count()
+    people = synth.synth_customers(spark, cfg, REPORT_CLOCK, SYNTH_SEED, scale=known / lifecycle_total)
+    return cfg, people
+
+
+def synth_customers(spark: SparkSession, root: str) -> DataFrame:
+    """As many synthetic customers as the status table holds."""
+    return _synth_setup(spark, root)[1]
+
+
+def _raw_type_count(spark: SparkSession, root: str, event_type: str) -> int:
+    return raw_events(spark, root).where(F.col("event_type") == event_type).count()
+
+
+def synth_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """As many synthetic purchase events as the raw log holds purchases."""
+    cfg, people = _synth_setup(spark, root)
+    return synth.synth_purchases(people, cfg, _raw_type_count(spark, root, "purchase"), REPORT_CLOCK, SYNTH_SEED)
+
+
+def synth_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """As many synthetic profile events as the raw log holds profiles."""
+    cfg, people = _synth_setup(spark, root)
+    return synth.synth_profiles(people, cfg, _raw_type_count(spark, root, "customer_profile"),
+                                REPORT_CLOCK, SYNTH_SEED)
+
+
+def backfill_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The 30 days before the report date at the raw log's mean daily purchase volume."""
+    cfg, people = _synth_setup(spark, root)
+    purchases = raw_events(spark, root).where(F.col("event_type") == "purchase")
+    volume = purchases.agg(F.count(F.lit(1)).alias("n"),
+                           F.count_distinct(F.to_date("timestamp")).alias("d")).first()
+    daily = max(1, int(volume.n / max(volume.d, 1)))
+    end = REPORT_DATE - timedelta(days=1)
+    return synth.backfill_purchases(people, cfg, end - timedelta(days=29), end, daily, SYNTH_SEED)
