@@ -22,7 +22,9 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
     """
     deliveries = (F.sum("delivery_count") if "delivery_count" in raw.columns
                   else F.count(F.lit(1)))
-    distinct = raw.groupBy(*EVENT_KEY).agg(
+    # One shuffle by event id serves both the grouping and the per-id count;
+    # repeated deliveries are few, so little is lost by not combining first.
+    distinct = raw.repartition("event_id").groupBy(*EVENT_KEY).agg(
         F.min("created_at").alias("created_at"),
         deliveries.cast("bigint").alias("delivery_count"))
     versions = F.count(F.lit(1)).over(Window.partitionBy("event_id"))
@@ -33,11 +35,10 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
 def event_id_collisions(raw: DataFrame) -> DataFrame:
     """Event ids carried by two or more different events.
 
-    Versions are told apart by a SHA-256 digest of the payload text rather
-    than the text itself, so the shuffle moves 32 bytes per version instead
-    of whole documents.
+    Versions are told apart by a SHA-256 digest of the payload text. Rows are
+    shuffled once, by event id, and both groupings run inside that layout.
     """
-    per_version = raw.groupBy("event_id", "event_type", "timestamp",
+    per_version = raw.repartition("event_id").groupBy("event_id", "event_type", "timestamp",
                               F.sha2("raw_data", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("created_at").alias("_first"),
