@@ -37,7 +37,8 @@ def typed_parameters(params: DataFrame) -> DataFrame:
 
     NUMBER: a decimal number (quotes and surrounding spaces allowed);
     BOOLEAN: true for ``true``, ``1`` or ``yes`` in any case; ARRAY: the
-    elements as text; OBJECT: compact JSON text; any other tag: the text
+    elements as text; OBJECT: compact JSON text in the original key order;
+    any other tag: the text
     without surrounding quotes. Tags compare exactly.
     """
     tag, value = F.col("parameter_type"), F.col("parameter_value")
@@ -50,8 +51,8 @@ def typed_parameters(params: DataFrame) -> DataFrame:
         F.when(tag == "NUMBER", number).alias("number_value"),
         F.when(tag == "BOOLEAN", F.lower(bare).isin(*TRUE_WORDS)).alias("boolean_value"),
         F.when(tag == "ARRAY", F.try_variant_get(doc, "$", "array<string>")).alias("array_value"),
-        F.when(tag == "OBJECT", F.when(F.schema_of_variant(doc).startswith("OBJECT"), F.to_json(doc)))
-         .alias("object_value"),
+        F.when(tag == "OBJECT", F.when(F.schema_of_variant(doc).startswith("OBJECT"),
+                                       F.get_json_object(value, "$"))).alias("object_value"),
         F.when(~known | tag.isNull(), bare).alias("string_value"))
 
 

@@ -43,6 +43,10 @@ def _shred(fields, name: str) -> str:
 )"""
 
 
+def _parsed_over(source: str, name: str = "parsed") -> str:
+    return PARSED.replace("parsed AS (", f"{name} AS (").replace("FROM raw_events", f"FROM {source}")
+
+
 PARSED = r"""parsed AS (
   SELECT row_number() OVER () AS rid, *,
     CASE WHEN regexp_matches(raw_data, '^\s*\{') AND json_valid(raw_data) THEN raw_data END AS doc
@@ -171,6 +175,19 @@ merged AS (
 )"""
 
 
+def _bronze_over(source: str, tag: str) -> str:
+    """The bronze CTEs over ``source`` with every CTE name suffixed by ``tag``."""
+    text = BRONZE
+    for name in ("stg_customers", "stg_purchases", "cust_text", "cust_typed", "purch_text", "purch_typed",
+                 "parsed"):
+        text = text.replace(name, f"{name}_{tag}")
+    return text.replace("FROM raw_events", f"FROM {source}")
+
+
+BATCHES = """raw_b1 AS (SELECT * FROM raw_events WHERE created_at < TIMESTAMP '2025-07-01 00:00:00'),
+raw_b2 AS (SELECT * FROM raw_events WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' OR created_at IS NULL)"""
+
+
 def _with(ctes: str, body: str) -> str:
     return f"WITH {ctes}\n{body}"
 
@@ -555,6 +572,41 @@ FROM stg_customers UNION ALL SELECT 'stg_purchases', count(*) FROM stg_purchases
   COALESCE(sum(final_total), 0) AS total_spent, max(purchase_timestamp) AS last_purchase_timestamp
 FROM stg_purchases GROUP BY customer_id"""),
 
+    "incremental_fct_refresh": _with(BATCHES + ",\n" + _bronze_over("raw_b1", "b1") + ",\n"
+                                     + _bronze_over("raw_b2", "b2"), """SELECT CAST(1 AS INTEGER) AS batch,
+  (SELECT count(*) FROM stg_purchases_b1) AS rows_loaded, CAST(0 AS BIGINT) AS rows_skipped
+UNION ALL
+SELECT 2,
+  (SELECT count(*) FROM stg_purchases_b2 WHERE event_id NOT IN (SELECT event_id FROM stg_purchases_b1)),
+  (SELECT count(*) FROM stg_purchases_b2 WHERE event_id IN (SELECT event_id FROM stg_purchases_b1))"""),
+
+    "incremental_dim_refresh": _with(BATCHES + ",\n" + _bronze_over("raw_b1", "b1") + ",\n"
+                                     + _bronze_over("raw_b2", "b2") + """,
+latest_b1 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+  ORDER BY last_profile_update DESC NULLS LAST, event_id DESC NULLS LAST) AS rn FROM stg_customers_b1) WHERE rn = 1),
+latest_b2 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+  ORDER BY last_profile_update DESC NULLS LAST, event_id DESC NULLS LAST) AS rn FROM stg_customers_b2) WHERE rn = 1),
+picked AS (SELECT 1 AS batch, * FROM latest_b1
+  UNION ALL SELECT 2, * FROM latest_b2 WHERE customer_id NOT IN (SELECT customer_id FROM latest_b1))""",
+        """SELECT customer_id, CAST(batch AS INTEGER) AS batch, customer_segment, total_orders, avg_order_value,
+  churn_probability,
+  CASE WHEN total_orders >= 5 THEN 'Loyal' WHEN total_orders >= 2 THEN 'Repeat' ELSE 'New' END AS loyalty_tier
+FROM picked"""),
+
+    "typed_parameters": r"""WITH p AS (
+  SELECT *, regexp_replace(parameter_value, '^"(.*)"$', '\1') AS bare FROM generation_parameters)
+SELECT parameter_name, parameter_type,
+  CASE WHEN parameter_type = 'NUMBER' AND regexp_matches(bare, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$')
+       THEN TRY_CAST(trim(bare) AS DOUBLE) END AS number_value,
+  CASE WHEN parameter_type = 'BOOLEAN' THEN lower(bare) IN ('true', '1', 'yes') END AS boolean_value,
+  CASE WHEN parameter_type = 'ARRAY' AND json_valid(parameter_value) AND json_type(parameter_value) = 'ARRAY'
+       THEN json_extract_string(parameter_value, '$[*]') END AS array_value,
+  CASE WHEN parameter_type = 'OBJECT' AND json_valid(parameter_value) AND json_type(parameter_value) = 'OBJECT'
+       THEN CAST(json(parameter_value) AS VARCHAR) END AS object_value,
+  CASE WHEN parameter_type IS NULL OR parameter_type NOT IN ('NUMBER', 'BOOLEAN', 'ARRAY', 'OBJECT')
+       THEN bare END AS string_value
+FROM p""",
+
     "stream_status_merge": _with(STATUS_MERGE, "SELECT * FROM merged"),
 
     "stream_raw_to_gold": _with(GOLD, """SELECT 'dim_customers' AS table_name, count(*) AS rows FROM dim_customers
