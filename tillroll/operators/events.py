@@ -170,3 +170,19 @@ def table_counts(tables: dict[tuple[str, str], DataFrame], spark: SparkSession)
     rows = [(layer, name, df.count()) for (layer, name), df in tables.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, record_count bigint") \
         .orderBy("layer", "table_name")
+
+
+QUARANTINE_REASONS = ["unparseable_json", "type_mismatch", "missing_customer_id", "bad_value"]
+
+
+def data_quality_summary(raw: DataFrame) -> DataFrame:
+    """Per envelope event type: raw rows, rows loaded into each bronze table,
+    and quarantined rows in total and per reason, from one pass."""
+    rows = bronze.classify_events(raw)
+    reason = F.col("reason")
+    return rows.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("bronze_route") == bronze.CUSTOMERS).alias("loaded_customers"),
+        F.count_if(F.col("bronze_route") == bronze.PURCHASES).alias("loaded_purchases"),
+        F.count_if(reason.isNotNull()).alias("quarantined"),
+        *[F.count_if(reason == r).alias(r) for r in QUARANTINE_REASONS])

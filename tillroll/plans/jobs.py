@@ -160,6 +160,10 @@ def historical_patterns(spark: SparkSession, root: str) -> DataFrame:
     return events.historical_patterns(raw_events(spark, root), REPORT_DATE, days=30)
 
 
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return events.data_quality_summary(raw_events(spark, root))
+
+
 def layer_summary(spark: SparkSession, root: str) -> DataFrame:
     return events.layer_summary(events.layer_counts(raw_events(spark, root)))
 

@@ -607,6 +607,40 @@ SELECT parameter_name, parameter_type,
        THEN bare END AS string_value
 FROM p""",
 
+    "data_quality_summary": _with(BRONZE + """,
+flags AS (
+  SELECT q.event_type,
+    q.doc IS NULL AS unparsed,
+    json_extract_string(q.doc, '$.event_type') AS doc_type,
+    json_extract_string(q.doc, '$.customer_id') AS doc_customer,
+    c.bad AS cust_bad, c.customer_id AS c_customer,
+    (p.bad OR p.event_id IS NULL OR p.order_id IS NULL) AS purch_bad,
+    p.customer_id AS p_customer, p.event_id AS p_event, p.order_id AS p_order, p.bad AS p_bad
+  FROM parsed q
+  LEFT JOIN cust_typed c ON c.rid = q.rid
+  LEFT JOIN purch_typed p ON p.rid = q.rid
+),
+marked AS (
+  SELECT event_type,
+    COALESCE(doc_type = 'customer_profile' AND c_customer IS NOT NULL AND NOT cust_bad, false) AS to_customers,
+    COALESCE(doc_type = 'purchase' AND p_event IS NOT NULL AND p_customer IS NOT NULL AND p_order IS NOT NULL
+             AND NOT p_bad, false) AS to_purchases,
+    CASE WHEN unparsed THEN 'unparseable_json'
+         WHEN doc_type IS DISTINCT FROM event_type THEN 'type_mismatch'
+         WHEN event_type IN ('purchase', 'customer_profile') AND doc_customer IS NULL THEN 'missing_customer_id'
+         WHEN event_type = 'customer_profile' AND cust_bad THEN 'bad_value'
+         WHEN event_type = 'purchase' AND purch_bad THEN 'bad_value' END AS reason
+  FROM flags
+)""", """SELECT event_type, count(*) AS raw_rows,
+  count(*) FILTER (WHERE to_customers) AS loaded_customers,
+  count(*) FILTER (WHERE to_purchases) AS loaded_purchases,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+  count(*) FILTER (WHERE reason = 'unparseable_json') AS unparseable_json,
+  count(*) FILTER (WHERE reason = 'type_mismatch') AS type_mismatch,
+  count(*) FILTER (WHERE reason = 'missing_customer_id') AS missing_customer_id,
+  count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
+FROM marked GROUP BY event_type"""),
+
     "stream_status_merge": _with(STATUS_MERGE, "SELECT * FROM merged"),
 
     "stream_raw_to_gold": _with(GOLD, """SELECT 'dim_customers' AS table_name, count(*) AS rows FROM dim_customers
