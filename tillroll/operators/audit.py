@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import ntz
 from tillroll.operators.config import CONFIG_SPECS
 
 log = logging.getLogger(__name__)
@@ -109,7 +110,7 @@ def audit_row(spark: SparkSession, request: RunRequest, outcome: RunOutcome,
         for t in CONFIG_SPECS for part in ("snapshot", "checksum")])
     return wide.select(
         F.lit(request.run_id).alias("run_id"),
-        F.lit(request.run_timestamp).cast("timestamp_ntz").alias("run_timestamp"),
+        ntz(request.run_timestamp).alias("run_timestamp"),
         F.lit(request.customer_events).cast("bigint").alias("customer_events_requested"),
         F.lit(request.purchase_events).cast("bigint").alias("purchase_events_requested"),
         F.lit(request.marketing_events).cast("bigint").alias("marketing_events_requested"),
@@ -119,7 +120,7 @@ def audit_row(spark: SparkSession, request: RunRequest, outcome: RunOutcome,
         F.lit(outcome.error_message).cast("string").alias("error_message"),
         F.lit(outcome.execution_time_seconds).cast("double").alias("execution_time_seconds"),
         *[F.col(f"{t}_{part}") for t in CONFIG_SPECS for part in ("snapshot", "checksum")],
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).alias("created_at"))
 
 
 def append_audit(row: DataFrame, path: str) -> bool:

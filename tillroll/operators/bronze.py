@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.payload import Field, PathReader, parse_object
+from tillroll.functions.times import ntz
 
 CUSTOMERS = "stg_customers"
 PURCHASES = "stg_purchases"
@@ -114,7 +115,7 @@ def _purchase_loadable(r: PathReader) -> Column:
 
 
 def _stamped(r: PathReader, fields: list[Field], now: datetime) -> list[Column]:
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     return ([r.value(f).alias(f.name) for f in fields]
             + [stamp.alias("created_at"), stamp.alias("updated_at")])
 
@@ -195,7 +196,7 @@ def route_events(raw: DataFrame, now: datetime) -> DataFrame:
         F.explode(routes).alias("route"), "event_id", "event_type", "created_at", "raw_data", "reason",
         *[c.alias(k) for k, c in value_columns.items()])
     route = F.col("route")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
 
     columns: list[Column] = [route]
     seen: set[str] = set()

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tillroll.functions.times import ntz
 
 # Key column and required (never NULL) columns of each configuration table.
 CONFIG_SPECS = {
@@ -115,7 +116,7 @@ def update_segment_value(segments: DataFrame, segment: str, avg_order_value: flo
     """Set one segment's configured order value (and its ``updated_at``)."""
     return update_rows(segments, F.col("segment_name") == segment,
                        {"avg_order_value": F.lit(avg_order_value),
-                        "updated_at": F.lit(now).cast("timestamp_ntz")})
+                        "updated_at": ntz(now)})
 
 
 def _format_problem(table: str) -> Column | None:

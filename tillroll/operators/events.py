@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import micros_between, ntz
 from tillroll.operators import bronze
 
 EVENT_KEY = ["event_id", "event_type", "timestamp", "raw_data"]
@@ -55,13 +56,9 @@ def event_id_collisions(raw: DataFrame) -> DataFrame:
 LATENESS_BANDS = [("<1h", 3600), ("1h-1d", 86400), ("1d-7d", 7 * 86400), ("7d-30d", 30 * 86400)]
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
-
-
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Events per type and lateness band (ingest time minus event time)."""
-    late = _micros(F.col("created_at")) - _micros(F.col("timestamp"))
+    late = micros_between(F.col("timestamp"), F.col("created_at"))
     band = F.when(F.col("created_at").isNull(), "unknown").when(late < 0, "negative")
     for label, upper in LATENESS_BANDS:
         band = band.when(late < upper * 1_000_000, label)
@@ -95,11 +92,11 @@ def historical_patterns(raw: DataFrame, as_of: date, days: int = 30,
     applied to that column so whole partitions are skipped.
     """
     start = datetime.combine(as_of - timedelta(days=days), datetime.min.time())
-    recent = raw.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+    recent = raw.where(F.col("timestamp") >= ntz(start))
     if "event_date" in raw.columns:
         recent = recent.where(F.col("event_date") >= F.lit(start.date()))
     day = F.date_format(F.to_date("timestamp"), "yyyy-MM-dd")
-    week = F.date_format(F.date_trunc("week", F.col("timestamp")), "yyyy-MM-dd")
+    week = F.date_format(F.trunc(F.to_date("timestamp"), "week"), "yyyy-MM-dd")
     is_purchase = F.col("event_type") == "purchase"
     is_profile = F.col("event_type") == profile_type
     doc = F.when(is_purchase | is_profile, F.try_parse_json(F.col("raw_data")))

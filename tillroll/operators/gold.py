@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import bands
+from tillroll.functions.times import ntz
 
 DIM_COLUMNS = [
     "customer_id", "customer_segment", "age", "age_group", "annual_income", "income_bracket",
@@ -62,7 +63,7 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
 def dim_customers(latest: DataFrame, now: datetime) -> DataFrame:
     """Dimension rows from latest profiles (one per customer)."""
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     no_time = F.lit(None).cast("timestamp_ntz")
     return latest.select(
         "customer_id", "customer_segment", "age",
@@ -90,7 +91,7 @@ def dim_customers(latest: DataFrame, now: datetime) -> DataFrame:
 
 def fct_sales(purchases: DataFrame, now: datetime) -> DataFrame:
     """Fact rows from bronze purchases, one per purchase row."""
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     day = F.to_date(F.col("purchase_timestamp"))
     return purchases.select(
         "event_id", "customer_id", "order_id", "product_id", "product_category", "brand",

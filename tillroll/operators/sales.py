@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar
+from tillroll.functions.times import hours_since_epoch
 
 
 def _count() -> Column:
@@ -111,7 +112,7 @@ def running_customer_stats(fct: DataFrame) -> DataFrame:
     their prefix sums come from a window over one row per bucket, and only
     the rows inside one bucket are ranked together.
     """
-    bucket = F.date_trunc("hour", F.col("purchase_timestamp"))
+    bucket = hours_since_epoch(F.col("purchase_timestamp"))
     rows = fct.select("event_id", "customer_id", "purchase_timestamp", "final_total",
                       bucket.alias("_bucket"))
     totals = rows.groupBy("customer_id", "_bucket").agg(
@@ -127,7 +128,7 @@ def running_customer_stats(fct: DataFrame) -> DataFrame:
                            F.col("r._bucket").eqNullSafe(F.col("p._bucket"))]) \
               .select("r.event_id", "r.customer_id", "r.purchase_timestamp", "r.final_total",
                       "p._prior_n", "p._prior_s")
-    in_bucket = (Window.partitionBy("customer_id", F.date_trunc("hour", F.col("purchase_timestamp")))
+    in_bucket = (Window.partitionBy("customer_id", hours_since_epoch(F.col("purchase_timestamp")))
                        .orderBy(F.col("purchase_timestamp").asc_nulls_last(),
                                 F.col("event_id").asc_nulls_last()))
     position = F.row_number().over(in_bucket)

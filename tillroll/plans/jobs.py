@@ -19,6 +19,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import ntz
 from tillroll.operators import (audit, bronze, classifier, config, customers, events, files, forecast, gold,
                                 reviews, sales, sentiment, status, synth)
 from tillroll.plans import refresh
@@ -216,7 +217,7 @@ BATCH_SPLIT = datetime(2025, 7, 1)
 
 
 def _batches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    first = F.col("created_at") < F.lit(BATCH_SPLIT).cast("timestamp_ntz")
+    first = F.col("created_at") < ntz(BATCH_SPLIT)
     return raw.where(first), raw.where(~F.coalesce(first, F.lit(False)))
 
 
