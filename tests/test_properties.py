@@ -68,3 +68,17 @@ def test_bronze_parses_each_payload_once(spark, data_root):
         ._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_refresh_from_raw_twice_adds_nothing_to_gold(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "raw_events.parquet"))
+    layout = refresh.Layout(str(tmp_path / "deploy"))
+    first = refresh.refresh_from_raw(spark, raw, layout, NOW)
+    second = refresh.refresh_from_raw(spark, raw, layout, NOW)
+    assert first["fct"].loaded > 0 and first["dim"].loaded > 0
+    assert second["fct"].loaded == 0 and second["dim"].loaded == 0
+    assert second["fct"].skipped == second["fct"].offered
+    fct = refresh.read_fct(spark, layout.fct)
+    assert fct.count() == first["fct"].loaded
+    bronze_loads = spark.read.parquet(layout.bronze).select("load").distinct().count()
+    assert bronze_loads == 2

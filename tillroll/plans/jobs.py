@@ -299,7 +299,7 @@ def upsert_customer_status(spark: SparkSession, root: str) -> DataFrame:
     merged = status.upsert_status(read_table(spark, root, "customer_status"),
                                   read_table(spark, root, "status_changes"), REPORT_CLOCK)
     out = fresh_folder(spark, "customer_status")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -331,7 +331,7 @@ def update_segment_config(spark: SparkSession, root: str) -> DataFrame:
     edited = config.update_segment_value(read_table(spark, root, "customer_segments"),
                                          "premium", 200.0, REPORT_CLOCK)
     out = fresh_folder(spark, "customer_segments")
-    edited.write.mode("overwrite").parquet(out)
+    edited.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -342,9 +342,9 @@ def validate_config_tables(spark: SparkSession, root: str) -> DataFrame:
     for name in CONFIG_TABLES:
         checked = config.check_config_table(tables[name], name)
         checked.where(F.col("reason").isNull()).drop("reason") \
-            .write.mode("overwrite").parquet(f"{out}/{name}")
+            .write.parquet(f"{out}/{name}")
         checked.where(F.col("reason").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+            .write.parquet(f"{out}/quarantine/{name}")
     return config.validate_config_tables(tables)
 
 
@@ -434,7 +434,7 @@ def forecast_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Fits the trailing daily revenue series, keeps the model, forecasts 300 days."""
     history = trailing_history(spark, root)
     model_path = f"{fresh_folder(spark, 'forecast_model')}"
-    forecast.fit_forecast(history, "purchase_date", "revenue").write.mode("overwrite").parquet(model_path)
+    forecast.fit_forecast(history, "purchase_date", "revenue").write.parquet(model_path)
     return forecast.forecast_from_model(spark.read.parquet(model_path), FORECAST_DAYS, level=0.95)
 
 
@@ -455,9 +455,9 @@ def train_segment_classifier(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "segment_classifier")
     model.write().overwrite().save(f"{out}/model")
     predictions = classifier.holdout_predictions(model, holdout)
-    predictions.write.mode("overwrite").parquet(f"{out}/holdout")
+    predictions.write.parquet(f"{out}/holdout")
     scored = spark.read.parquet(f"{out}/holdout")
-    classifier.classifier_metrics(scored).write.mode("overwrite").parquet(f"{out}/metrics")
+    classifier.classifier_metrics(scored).write.parquet(f"{out}/metrics")
     return scored
 
 
