@@ -193,9 +193,12 @@ def bronze_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    """Writes bronze and quarantine; returns the quarantined rows' envelope and reason."""
-    q = refresh.read_bronze(spark, _write_bronze(spark, root), bronze.QUARANTINE)
-    return q.select(*bronze.QUARANTINE_COLUMNS)
+    """Writes the quarantined rows (with their raw payloads) to a new quarantine
+    folder; returns their envelope and reason."""
+    out = fresh_folder(spark, "quarantine")
+    routed = bronze.route_events(raw_events(spark, root), REPORT_CLOCK)
+    bronze.routed_table(routed, bronze.QUARANTINE).write.parquet(out)
+    return spark.read.parquet(out).select(*bronze.QUARANTINE_COLUMNS)
 
 
 def refresh_dim_customers(spark: SparkSession, root: str) -> DataFrame:
