@@ -36,11 +36,13 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
 def event_id_collisions(raw: DataFrame) -> DataFrame:
     """Event ids carried by two or more different events.
 
-    Versions are told apart by a SHA-256 digest of the payload text. Rows are
-    shuffled once, by event id, and both groupings run inside that layout.
+    Versions are told apart by a SHA-256 digest of the payload text, taken
+    before the shuffle so no payload text moves; rows are shuffled once, by
+    event id, and both groupings run inside that layout.
     """
-    per_version = raw.repartition("event_id").groupBy("event_id", "event_type", "timestamp",
-                              F.sha2("raw_data", 256).alias("_digest")).agg(
+    slim = raw.select("event_id", "event_type", "timestamp", "created_at",
+                      F.sha2("raw_data", 256).alias("_digest"))
+    per_version = slim.repartition("event_id").groupBy("event_id", "event_type", "timestamp", "_digest").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"))
