@@ -97,3 +97,14 @@ def test_fingerprints_change_with_any_value(spark, data_root):
     fewer = audit.fingerprint(segments.limit(1), "customer_segments").first()
     assert before.checksum == shuffled.checksum
     assert len({before.checksum, edited.checksum, fewer.checksum}) == 3
+
+
+def test_large_table_digest_is_order_free_and_sensitive(spark, data_root):
+    from tillroll.operators import audit
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_events.parquet"))
+    a = audit.table_digest(raw, "raw_events").first()
+    b = audit.table_digest(raw.repartition(7).orderBy(F.rand(1)), "raw_events").first()
+    c = audit.table_digest(raw.withColumn("event_type", F.upper("event_type")), "raw_events").first()
+    d = audit.table_digest(raw.limit(raw.count() - 1), "raw_events").first()
+    assert a.checksum == b.checksum and a.row_count == raw.count()
+    assert len({a.checksum, c.checksum, d.checksum}) == 3

@@ -60,6 +60,24 @@ def fingerprint(df: DataFrame, table: str) -> DataFrame:
                       snapshot.alias("snapshot"), F.md5(snapshot).alias("checksum"))
 
 
+def table_digest(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, row_count, checksum) of a table of any size.
+
+    Each row (bookkeeping timestamps left out) is hashed to 64 bits twice
+    with different seeds; the hashes are summed, which is independent of row
+    order and combines inside each task, so no row is gathered anywhere. The
+    checksum is the MD5 of the count and both sums.
+    """
+    cols = [F.col(c) for c in df.columns if c not in BOOKKEEPING]
+    row = F.to_json(F.struct(*cols))
+    sums = df.select(F.xxhash64(row).cast("decimal(38,0)").alias("_a"),
+                     F.hash(row).cast("decimal(38,0)").alias("_b")) \
+             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    text = F.concat_ws(":", F.col("row_count").cast("string"), F.coalesce(F.col("_a").cast("string"), F.lit("0")),
+                       F.coalesce(F.col("_b").cast("string"), F.lit("0")))
+    return sums.select(F.lit(table).alias("table_name"), "row_count", F.md5(text).alias("checksum"))
+
+
 def table_fingerprints(config: dict[str, DataFrame]) -> DataFrame:
     """One fingerprint row per configuration table."""
     parts = [fingerprint(df, name) for name, df in config.items()]
