@@ -65,3 +65,21 @@ def test_recent_history_prunes_event_day_partitions(spark, data_root, tmp_path):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert report.count() > 0
+
+
+def test_folder_listing_reads_a_real_folder_recursively(spark, tmp_path):
+    # Made-up receipt files for this test.
+    root = tmp_path / "receipts"
+    (root / "2025" / "01").mkdir(parents=True)
+    (root / "archive").mkdir()
+    (root / "2025" / "01" / "a.jpg").write_bytes(b"\xff\xd8 one")
+    (root / "archive" / "b.jpg").write_bytes(b"\xff\xd8 two")
+    (root / "archive" / "c.JPG").write_bytes(b"three")
+    (root / "2025" / "01" / "a.txt").write_bytes(b"")
+    listing = landing.folder_listing(spark, str(root))
+    # The empty file is skipped by Spark's file scan.
+    assert listing.count() == 3 and "content" not in listing.columns
+    jpgs = landing.file_catalog(listing, "*.jpg").collect()
+    assert sorted(r.relative_path for r in jpgs) == ["2025/01/a.jpg", "archive/b.jpg"]
+    with_bytes = landing.folder_listing(spark, str(root), pattern="*.jpg", with_content=True)
+    assert sorted(bytes(r.content) for r in with_bytes.collect()) == [b"\xff\xd8 one", b"\xff\xd8 two"]
