@@ -8,6 +8,7 @@ reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONFIG_TABLES = (
     "customer_segments",
@@ -38,11 +39,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few very large row groups is read by a few tasks, and
     any heavy per-row work after the scan (parsing JSON payloads) would run on
-    those few cores. Such input is redistributed round-robin first; input
-    that already has enough partitions (any large table) is left untouched,
-    so no shuffle is added at scale.
+    those few cores. Such input is redistributed by a hash of the whole row
+    first (deterministic on retries, and unlike round-robin it needs no sort);
+    input that already has enough partitions (any large table) is left
+    untouched, so no shuffle is added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
