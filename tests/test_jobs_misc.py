@@ -52,6 +52,9 @@ def test_scheduled_gold_stream_starts_and_stops(spark, data_root, tmp_path):
                                           trigger="1 second")
     query.processAllAvailable()
     assert query.isActive
+    status = stream_refresh.pipeline_status(spark).collect()
+    assert len(status) == 1 and status[0].name.startswith("tillroll_gold_")
+    assert status[0].last_batch_id is not None
     query.stop()
     assert not query.isActive
     dim, fct = stream_refresh.read_gold(spark, layout)

@@ -11,6 +11,7 @@ only after all of its writes have succeeded.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -59,7 +60,10 @@ class StreamLayout:
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None,
            available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    leaf = checkpoint.rstrip("/").rsplit("/", 1)[-1]
+    name = f"tillroll_{leaf}_{hashlib.md5(checkpoint.encode()).hexdigest()[:6]}"
+    writer = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+                    .queryName(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
@@ -137,3 +141,19 @@ def read_gold(spark: SparkSession, layout: StreamLayout) -> tuple[DataFrame, Dat
     """(dimension, fact) as loaded by the streaming refresh so far."""
     return (spark.read.parquet(layout.dim).select(*gold.DIM_COLUMNS),
             spark.read.parquet(layout.fct).select(*gold.FACT_COLUMNS))
+
+
+def pipeline_status(spark: SparkSession) -> DataFrame:
+    """One row per active streaming query of this session: name, id, whether
+    new input is waiting, the last batch id and its input and processing rates."""
+    rows = []
+    for q in spark.streams.active:
+        progress = q.lastProgress or {}
+        status = q.status or {}
+        rows.append((q.name, str(q.id), bool(status.get("isDataAvailable", False)),
+                     bool(status.get("isTriggerActive", False)), progress.get("batchId"),
+                     float(progress.get("inputRowsPerSecond") or 0.0),
+                     float(progress.get("processedRowsPerSecond") or 0.0)))
+    return spark.createDataFrame(rows, "name string, id string, data_waiting boolean, trigger_active boolean, "
+                                       "last_batch_id bigint, input_rows_per_second double, "
+                                       "processed_rows_per_second double")
