@@ -237,3 +237,49 @@ def routed_table(routed: DataFrame, route: str) -> DataFrame:
                        F.col("envelope_event_type").alias("event_type"),
                        F.col("envelope_created_at").alias("created_at"),
                        "reason", "raw_data")
+
+
+def customer_rollup(raw: DataFrame) -> DataFrame:
+    """Per customer, from one parse of the raw log and one aggregation: the
+    latest loadable profile (struct ``latest``, NULL without one) and the
+    customer's bronze purchase totals (``_orders``, ``_spend``, ``_last``).
+
+    Both halves are combining aggregates keyed by customer id, so the rows of
+    a very active customer are reduced inside each task before the single
+    shuffle; profiles and purchases never need a join to meet.
+    """
+    r = ALL_READER
+    rows = _shred(raw, r, [])
+    doc_type = r.text(_TYPE.path)
+    is_profile = (doc_type == PROFILE_TYPE) & _customer_loadable(r)
+    is_purchase = (doc_type == PURCHASE_TYPE) & _purchase_loadable(r)
+    values = {f.name: r.value(f) for f in CUSTOMER_FIELDS}
+    order = ["last_profile_update", "event_id"]
+    others = [f.name for f in CUSTOMER_FIELDS if f.name not in order and f.name != "customer_id"]
+    ordering = []
+    for name in order:
+        ordering += [values[name].isNotNull().alias(f"_{name}_known"), values[name].alias(name)]
+    profile = F.struct(*ordering, *[values[n].alias(n) for n in others])
+    total = r.value(next(f for f in PURCHASE_FIELDS if f.name == "final_total"))
+    when = r.value(next(f for f in PURCHASE_FIELDS if f.name == "purchase_timestamp"))
+    keyed = rows.select(r.text(_CUSTOMER_ID.path).alias("customer_id"),
+                        F.when(is_profile, profile).alias("_profile"),
+                        is_purchase.alias("_is_purchase"),
+                        F.when(is_purchase, total).alias("_total"),
+                        F.when(is_purchase, when).alias("_when"))
+    return (keyed.where(F.col("_profile").isNotNull() | F.col("_is_purchase"))
+                 .groupBy("customer_id").agg(
+                     F.max("_profile").alias("latest"),
+                     F.count_if(F.col("_is_purchase")).alias("_orders"),
+                     F.sum("_total").alias("_spend"),
+                     F.max("_when").alias("_last")))
+
+
+def rollup_profiles(rollup: DataFrame, now: datetime) -> DataFrame:
+    """The latest-profile half of ``customer_rollup`` as bronze customer rows
+    (customers with a profile only), carrying the purchase totals along."""
+    names = [f.name for f in CUSTOMER_FIELDS if f.name != "customer_id"]
+    stamp = ntz(now)
+    return rollup.where(F.col("latest").isNotNull()).select(
+        "customer_id", *[F.col(f"latest.{n}").alias(n) for n in names],
+        stamp.alias("created_at"), stamp.alias("updated_at"), "_orders", "_spend", "_last")

@@ -61,8 +61,9 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
     return latest_per_key(profiles, "customer_id", ["last_profile_update", "event_id"])
 
 
-def dim_customers(latest: DataFrame, now: datetime) -> DataFrame:
-    """Dimension rows from latest profiles (one per customer)."""
+def dim_customers(latest: DataFrame, now: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dimension rows from latest profiles (one per customer); ``keep`` names
+    extra input columns to carry along unchanged."""
     stamp = ntz(now)
     no_time = F.lit(None).cast("timestamp_ntz")
     return latest.select(
@@ -86,6 +87,7 @@ def dim_customers(latest: DataFrame, now: datetime) -> DataFrame:
         bands.loyalty_tier(F.col("total_orders")).alias("loyalty_tier"),
         F.lit("Digital Adopter").alias("digital_adoption_level"),
         stamp.alias("updated_at"),
+        *keep,
     )
 
 

@@ -289,9 +289,11 @@ def active_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
-    totals = sales.customer_totals(sales_fact(spark, root), REPORT_DATE)
-    return customers.customer_360(customer_dimension(spark, root),
-                                  read_table(spark, root, "customer_segments"), totals,
+    """Profiles and purchase totals come from one parse and one aggregation
+    of the raw log (``bronze.customer_rollup``)."""
+    rollup = bronze.rollup_profiles(bronze.customer_rollup(raw_events(spark, root)), REPORT_CLOCK)
+    dim = gold.dim_customers(rollup, REPORT_CLOCK, keep=("_orders", "_spend", "_last"))
+    return customers.customer_360(dim, read_table(spark, root, "customer_segments"), None,
                                   read_table(spark, root, "customer_status"))
 
 
