@@ -82,3 +82,25 @@ def test_refresh_from_raw_twice_adds_nothing_to_gold(spark, data_root, tmp_path)
     assert fct.count() == first["fct"].loaded
     bronze_loads = spark.read.parquet(layout.bronze).select("load").distinct().count()
     assert bronze_loads == 2
+
+
+def test_reports_read_written_gold_tables_when_present(spark, data_root, tmp_path):
+    from tillroll.plans import jobs
+    src = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "deploy")
+    os.makedirs(root)
+    for name in os.listdir(src):
+        if name.endswith(".parquet"):
+            os.symlink(os.path.join(src, name), os.path.join(root, name))
+    def revenue():
+        return _rows(jobs.segment_revenue(spark, root).select(
+            "customer_segment", "transactions", F.round("avg_order_value", 6), F.round("total_revenue", 6)))
+
+    expected = revenue()
+    expected_dim = jobs.customer_dimension(spark, root).count()
+    raw = spark.read.parquet(os.path.join(root, "raw_events.parquet"))
+    refresh.refresh_from_raw(spark, raw, refresh.Layout(root), NOW)
+    for df in (jobs.sales_fact(spark, root), jobs.customer_dimension(spark, root)):
+        assert "parseJson" not in df._jdf.queryExecution().executedPlan().toString()
+    assert revenue() == expected
+    assert jobs.customer_dimension(spark, root).count() == expected_dim

@@ -48,12 +48,22 @@ def bronze_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact of one refresh of an empty target over the raw log."""
+    """The sales fact: the written table when ``root`` holds a refreshed
+    deployment (``gold/fct_sales``), else one refresh of an empty target over
+    the raw log, derived in the same plan."""
+    written = refresh.Layout(root).fct
+    if refresh.table_exists(spark, written):
+        return refresh.read_fct(spark, written)
     return gold.refresh_fct(bronze_purchase_rows(spark, root), None, REPORT_CLOCK)
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The customer dimension of one refresh of an empty target over the raw log."""
+    """The customer dimension: the written table when ``root`` holds one
+    (``gold/dim_customers``), else one refresh of an empty target over the
+    raw log."""
+    written = refresh.Layout(root).dim
+    if refresh.table_exists(spark, written):
+        return refresh.read_dim(spark, written)
     return gold.refresh_dim(bronze_customer_rows(spark, root), None, REPORT_CLOCK)
 
 
