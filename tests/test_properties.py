@@ -104,3 +104,17 @@ def test_reports_read_written_gold_tables_when_present(spark, data_root, tmp_pat
         assert "parseJson" not in df._jdf.queryExecution().executedPlan().toString()
     assert revenue() == expected
     assert jobs.customer_dimension(spark, root).count() == expected_dim
+
+
+def test_table_counts_of_written_tables(spark, data_root, tmp_path):
+    from tillroll.operators import events
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_events.parquet"))
+    layout = refresh.Layout(str(tmp_path / "deploy"))
+    loads = refresh.refresh_from_raw(spark, raw, layout, NOW)
+    counts = events.table_counts({("Raw", "RAW_RETAIL_EVENTS"): raw,
+                                  ("Gold", "FCT_SALES"): spark.read.parquet(layout.fct),
+                                  ("Gold", "DIM_CUSTOMERS"): spark.read.parquet(layout.dim)}, spark)
+    got = {(r.layer, r.table_name): r.record_count for r in counts.collect()}
+    assert got[("Gold", "FCT_SALES")] == loads["fct"].loaded
+    assert got[("Gold", "DIM_CUSTOMERS")] == loads["dim"].loaded
+    assert got[("Raw", "RAW_RETAIL_EVENTS")] == raw.count()

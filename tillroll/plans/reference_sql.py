@@ -43,10 +43,6 @@ def _shred(fields, name: str) -> str:
 )"""
 
 
-def _parsed_over(source: str, name: str = "parsed") -> str:
-    return PARSED.replace("parsed AS (", f"{name} AS (").replace("FROM raw_events", f"FROM {source}")
-
-
 PARSED = r"""parsed AS (
   SELECT row_number() OVER () AS rid, *,
     CASE WHEN regexp_matches(raw_data, '^\s*\{') AND json_valid(raw_data) THEN raw_data END AS doc

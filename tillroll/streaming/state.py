@@ -123,6 +123,4 @@ def stream_customer_state(raw: DataFrame, base_status: DataFrame, out: str, stat
 
 def current_customer_state(spark: SparkSession, out: str) -> DataFrame:
     latest = latest_per_batch(spark.read.parquet(out))
-    return latest.select("customer_id", "total_orders",
-                         F.coalesce(F.col("_spent"), F.lit(0.0)).alias("total_spent"),
-                         "last_purchase_timestamp")
+    return latest.withColumn("total_spent", F.coalesce(F.col("_spent"), F.lit(0.0))).select(*STATE_COLUMNS)
