@@ -291,3 +291,13 @@ def test_config_validation_counts(spark):
     checked = config.check_config_table(cats, "product_categories")
     assert checked.where(F.col("reason").isNull()).count() == 2
     assert checked.where(F.col("reason").isNotNull()).count() == 5
+
+
+def test_config_report_keeps_headers_of_empty_tables(spark, data_root):
+    import os
+    from tillroll.sources.tables import read_config
+    tables = read_config(spark, os.path.join(data_root, "sf0.001"))
+    tables["warehouses"] = tables["warehouses"].where(F.lit(False))
+    report = config.config_report(tables).collect()
+    assert any(r.section == "Warehouses" and r.value is None for r in report)
+    assert not any(r.section == "WAREHOUSE" for r in report)

@@ -94,7 +94,7 @@ def config_report(config: dict[str, DataFrame]) -> DataFrame:
             members.append(c.alias(out))
         entries = df.select(F.lit(label).alias("section"), F.col(key).alias("name"),
                             F.to_json(F.struct(*members)).alias("value"), "description")
-        head = df.limit(1).select(F.lit(header).alias("section"), F.lit("").alias("name"),
+        head = df.sparkSession.range(1).select(F.lit(header).alias("section"), F.lit("").alias("name"),
                                   F.lit(None).cast("string").alias("value"), F.lit("").alias("description"))
         parts += [entries, head]
     out = parts[0]
