@@ -85,3 +85,15 @@ def test_sentiment_beats_majority_and_ignores_case_and_accents(spark, data_root)
     got = {r.review_id: (r.sentiment, r.score) for r in sentiment.apply_sentiment(model, df).collect()}
     assert got["r1"] == got["r2"]
     assert -1.0 <= got["r1"][1] <= 1.0
+
+
+def test_category_forecast_covers_every_category(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    out = jobs.forecast_category_revenue(spark, root).collect()
+    cats = {r.product_category for r in jobs.sales_fact(spark, root).where("purchase_date is not null")
+            .select("product_category").distinct().collect() if r.product_category is not None}
+    per = {}
+    for r in out:
+        per[r.product_category] = per.get(r.product_category, 0) + 1
+        assert math.isfinite(r.predicted_revenue) and r.lower_bound <= r.predicted_revenue <= r.upper_bound
+    assert set(per) == cats and set(per.values()) == {90}

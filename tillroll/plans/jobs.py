@@ -453,6 +453,23 @@ def forecast_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_from_model(spark.read.parquet(model_path), FORECAST_DAYS, level=0.95)
 
 
+CATEGORY_FORECAST_DAYS = 90
+
+
+def forecast_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue per product category, forecast 90 days past each
+    category's last sale with a 95% band; one model per category, fitted in
+    parallel, kept for reuse."""
+    fct = sales_fact(spark, root).where(F.col("purchase_date").isNotNull()
+                                        & F.col("product_category").isNotNull())
+    daily = fct.groupBy("product_category", "purchase_date").agg(
+        F.coalesce(F.sum("final_total"), F.lit(0.0)).alias("revenue"))
+    model_path = fresh_folder(spark, "category_forecast_model")
+    forecast.fit_forecast(daily, "purchase_date", "revenue", keys=("product_category",)).write.parquet(model_path)
+    return forecast.forecast_from_model(spark.read.parquet(model_path), CATEGORY_FORECAST_DAYS, level=0.95,
+                                        keys=("product_category",))
+
+
 def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_summary(forecast_daily_revenue(spark, root))
 
