@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import fold_of, replace_columns
+from tillroll.llm.word_table import WordTable
 from tillroll.session import fresh_folder, ship_package
 from tillroll.sources.tables import read_table
 
@@ -116,22 +117,17 @@ class LanguageModel:
     chance: np.ndarray
 
 
-class WordScores:
-    """Log-probabilities of words in each language, kept for words that come again."""
+class TextScores:
+    """Log-probabilities of texts in each language; the last column counts letters."""
 
-    def __init__(self, model: LanguageModel, keep: int = 300_000, at_once: int = 4_000):
-        self.lattice, self.chance = Lattice(model.pieces), model.chance
-        self.width, self.keep, self.at_once = len(model.languages) + 1, keep, at_once
-        self._empty()
-
-    def _empty(self) -> None:
-        self.place: dict[str, int] = {}
-        self.table = np.zeros((0, self.width))
+    def __init__(self, model: LanguageModel, at_once: int = 4_000):
+        self.lattice, self.chance, self.at_once = Lattice(model.pieces), model.chance, at_once
+        self.table = WordTable(self._rows, len(model.languages) + 1)
 
     def words(self, words: list[str]) -> np.ndarray:
         """``[word, language]``: each word's log-probability."""
         parts, owner = _segments(words)
-        out = np.zeros((len(words), self.width - 1))
+        out = np.zeros((len(words), self.chance.shape[1]))
         for i in range(0, len(parts), self.at_once):
             some = parts[i:i + self.at_once]
             total = self.lattice.forward(self.lattice.cut(some), self.chance)
@@ -139,25 +135,17 @@ class WordScores:
             np.add.at(out, owner[i:i + self.at_once], np.log(ends))
         return out
 
+    def _rows(self, chunks: list[str]) -> np.ndarray:
+        letters = [NOT_LETTERS.sub("", chunk) for chunk in chunks]
+        distinct = {word: i for i, word in enumerate(dict.fromkeys(filter(None, letters)))}
+        rows = np.zeros((len(distinct) + 1, self.table.width))
+        if distinct:
+            rows[:-1, :-1] = self.words(list(distinct))
+            rows[:-1, -1] = list(map(len, distinct))
+        return rows[[distinct.get(word, -1) for word in letters]]
+
     def texts(self, texts: list[str]) -> np.ndarray:
-        """``[text, language]``: summed log-probabilities; the last column counts letters."""
-        split = [text.lower().split() for text in texts]
-        if len(self.place) > self.keep:
-            self._empty()
-        new = list(set().union(*split) - self.place.keys()) if split else []
-        if new:
-            letters = [NOT_LETTERS.sub("", chunk) for chunk in new]
-            distinct = {word: i for i, word in enumerate(dict.fromkeys(filter(None, letters)))}
-            rows = np.zeros((len(distinct) + 1, self.width))
-            if distinct:
-                rows[:-1, :-1] = self.words(list(distinct))
-                rows[:-1, -1] = list(map(len, distinct))
-            first = len(self.place)
-            self.place.update((chunk, first + i) for i, chunk in enumerate(new))
-            self.table = np.concatenate([self.table, rows[[distinct.get(word, -1) for word in letters]]])
-        get = self.place.__getitem__
-        return np.array([self.table[np.fromiter(map(get, words), np.int64, len(words))].sum(axis=0)
-                         for words in split]).reshape(len(texts), self.width)
+        return self.table.sums([text.lower().split() for text in texts])
 
 
 def _count_words(languages: list[str], flush: int = 400_000):
@@ -169,7 +157,7 @@ def _count_words(languages: list[str], flush: int = 400_000):
             for chunk, n in counter.items():
                 if word := NOT_LETTERS.sub("", chunk):
                     rows[word, lang] += n
-        return pd.DataFrame({"word": [w for w, _ in rows], "lang": [k for _, k in rows], "n": list(rows.values())})
+        return pd.DataFrame({"word": pd.Series([w for w, _ in rows], dtype=object), "lang": [k for _, k in rows], "n": list(rows.values())})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = [Counter() for _ in languages]
@@ -267,13 +255,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        scores = WordScores(known)
+        scores = TextScores(known)
         for batch in batches:
             langs, best = [], []
             for i in range(0, len(batch), 100):
                 some = scores.texts([value or "" for value in batch.iloc[i:i + 100]])
                 for row in some:
-                    if not row[-1] or not known.languages:
+                    if row[-1] < 0.5 or not known.languages:
                         langs.append(UNDETERMINED)
                         best.append(0.0)
                         continue
