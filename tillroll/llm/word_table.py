@@ -14,16 +14,16 @@ class WordTable:
     ``rows`` takes a list of distinct words and returns one row of ``width`` numbers for each.
     """
 
-    def __init__(self, rows: Callable[[list[str]], np.ndarray], width: int, keep: int = 300_000):
+    def __init__(self, rows: Callable[[list], np.ndarray], width: int, keep: int = 300_000):
         self.rows, self.width, self.keep = rows, width, keep
         self._empty()
 
     def _empty(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict = {}
         self.table = np.zeros((0, self.width))
 
-    def sums(self, split: list[list[str]]) -> np.ndarray:
-        """For each list of words the sum of their rows."""
+    def find(self, split: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``table`` of every word of all lists, one after another, and each list's length."""
         if len(self.place) > self.keep:
             self._empty()
         new = list(set().union(*split) - self.place.keys())
@@ -31,7 +31,11 @@ class WordTable:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.table = np.concatenate([self.table, self.rows(new)])
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        return np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum()), sizes
+
+    def sums(self, split: list[list]) -> np.ndarray:
+        """For each list of words the sum of their rows."""
+        at, sizes = self.find(split)
         total = np.zeros((len(at) + 1, self.width))
         np.cumsum(self.table[at], axis=0, out=total[1:])
         ends = sizes.cumsum()
