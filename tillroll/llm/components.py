@@ -42,22 +42,19 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Links are first contracted
     batch by batch. Then every vertex hands its least neighbour to its other
-    neighbours, upwards and downwards in turn, until each is tied to the least
-    one of its component alone. Vertices with many links only need sums and
+    neighbours, upwards and downwards in turn, until each is tied to one vertex
+    alone, which is tied to no lesser one. Vertices with many links only need sums and
     joins that Spark can split.
     """
     spark = links.sparkSession
-    links = links.mapInPandas(_contract, LINK)
-    known = None
+    links = links.repartition("a").mapInPandas(_contract, LINK)
     while True:
         folder = fresh_folder(spark, "components")
         links.distinct().write.parquet(folder)
         links = spark.read.schema(LINK).parquet(folder)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40)),
-                          F.count_distinct("a")).first()
-        if state[0] == 0 or state == known:
+        rows, lower = links.agg(F.count("*"), F.count_distinct("a")).first()
+        if rows == lower and links.join(links.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
             break
-        known = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -17,6 +17,7 @@ trees only through proposals that all of them missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import LINK, components, contract
+from tillroll.llm.membership import likely_members
 from tillroll.llm.shingles import WordHashes, mix, shingle_set
 from tillroll.session import fresh_folder, ship_package
 from tillroll.sources.tables import read_table
@@ -107,39 +109,56 @@ def _compare_small(least: float):
     return compare
 
 
-def _propose(sets: DataFrame, least: float, near: float, small: int, depth: int) -> DataFrame:
-    """Links that tie together, directly or through others, all sets that the trees find alike."""
+def _propose(sets: DataFrame, similarity: float, small: int, depth: int) -> DataFrame:
+    """Links that tie together, directly or through others, all sets that the trees find alike.
+
+    A large node branches by one or two tokens, one over the similarity on
+    average, so a similar pair goes on to one child on average. Distances
+    between sets add up: if one of two similar sets nearly equals the leader,
+    the other is still alike enough to it to be tied to it, so the first can
+    leave the node.
+    """
     spark = sets.sparkSession
-    level = sets.select("id", F.posexplode("roots").alias("tree", "token")) \
-        .select("id", F.xxhash64("tree", "token").alias("node"))
-    links = None
+    near = similarity - 0.05
+    least = similarity + near - 1 - 0.1
     alike = F.pandas_udf(lambda a, b: pd.Series(_alike(_sketches(a), _sketches(b))), "double")
+    roots = sets.select("id", F.posexplode("roots").alias("tree", "token")) \
+        .select("id", F.xxhash64("tree", "token").alias("node"))
+    level, links = roots, []
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        folder = fresh_folder(spark, f"near-{name}")
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
     for left in reversed(range(depth)):
-        nodes, here, found = (fresh_folder(spark, f"near-{name}") for name in ("nodes", "level", "links"))
-        level.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "node"), "id"))["id"]
-                                  .alias("leader")).where("n > 1").write.parquet(nodes)
-        level.join(spark.read.parquet(nodes), "node").join(sets.select("id", "sketch"), "id").write.parquet(here)
-        members = spark.read.parquet(here)
-        pairs = members.where(F.col("n") <= small).select("node", "id", "sketch") \
-            .repartition("node").sortWithinPartitions("node").mapInPandas(_compare_small(least), LINK)
+        nodes = written(level.groupBy("node").agg(
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "node"), "id"))["id"].alias("leader"))
+            .where("n > 1"), "nodes")
+        members = level.join(nodes, "node")
+        if level is roots:
+            members = members.join(sets.select("id", "sketch"), "id")
+        members = written(members, "members")
+        links.append(written(
+            members.where(F.col("n") <= small).select("node", "id", "sketch").repartition("node")
+            .sortWithinPartitions("node").mapInPandas(_compare_small(least), LINK), "links"))
         large = members.where(F.col("n") > small)
+        if large.isEmpty():
+            break
         leaders = large.where("id = leader").select("node", F.col("sketch").alias("leader_sketch"))
-        led = large.where("id != leader").join(leaders, "node") \
-            .select("node", "id", "leader", "sketch", alike("sketch", "leader_sketch").alias("alike"))
+        led = written(large.where("id != leader").join(leaders, "node").select(
+            "node", "id", "leader", "sketch", alike("sketch", "leader_sketch").alias("alike")), "led")
         close = F.col("alike") >= least if left else F.lit(True)
-        pairs.union(led.where(close).select(F.col("id").alias("a"), F.col("leader").alias("b"))).write.parquet(found)
-        more = spark.read.parquet(found)
-        links = more if links is None else links.union(more)
-        if not left or large.isEmpty():
-            break
+        links.append(led.where(close).select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
         def token(which: int) -> Column:
             place = F.pmod(F.xxhash64("node", F.lit(which)), F.lit(SKETCH)) * 2 + 1
             return F.xxhash64("node", F.lit(which), F.substring("sketch", place.cast("int"), F.lit(2)))
 
-        level = led.where(F.col("alike") < near).select("id", F.explode(F.array_distinct(F.array(
-            token(0), token(1)))).alias("node"))
-    return links
+        twice = F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * (1 / similarity - 1))
+        level = led.where(F.col("alike") < near).select("id", "sketch", F.explode(
+            F.when(twice, F.array(token(0), token(1))).otherwise(F.array(token(0)))).alias("node"))
+    return reduce(DataFrame.union, links)
 
 
 def _confirm(similarity: int):
@@ -206,7 +225,8 @@ def _exact_links(texts: DataFrame, groups: DataFrame, words: int, similarity: in
     spark = texts.sparkSession
     folder, judged = fresh_folder(spark, "near-sets"), fresh_folder(spark, "near-judged")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    texts.join(groups.join(sizes, "component"), "id") \
+    maybe = likely_members(groups, "id")
+    texts.where(maybe("id")).join(groups.join(sizes, "component"), "id") \
         .mapInPandas(_with_sets(words), "id bigint, component bigint, n bigint, shingles binary").write.parquet(folder)
     sets = spark.read.parquet(folder)
     large = sets.where(F.col("n") > block)
@@ -236,7 +256,7 @@ def _exact_links(texts: DataFrame, groups: DataFrame, words: int, similarity: in
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
-                    similarity: int = 80, trees: int = 8, small: int = 64, depth: int = 8,
+                    similarity: int = 80, trees: int = 10, small: int = 512, depth: int = 8,
                     block: int = 512) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -263,8 +283,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.min("id").alias("id"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")) \
         .write.parquet(distinct)
     sets = spark.read.parquet(distinct)
-    margin = 5 * (similarity / 100 * (1 - similarity / 100) / SKETCH) ** 0.5
-    proposed = _propose(sets.select("id", "roots", "sketch"), similarity / 100 - margin, 0.92, small, depth)
+    proposed = _propose(sets.select("id", "roots", "sketch"), similarity / 100, small, depth)
     ties = components(_exact_links(texts, components(proposed), words, similarity, block))
     placed = sets.select("content", "id").join(ties, "id", "left") \
         .select("content", F.coalesce("component", "id").alias("component"))
