@@ -26,6 +26,12 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 CHECKED_KINDS = ("bigint", "double", "timestamp")
 
+# What a number's text must look like; whole numbers have no fraction but zeros.
+NUMBER_TEXT = {
+    "bigint": r"^\s*[+-]?\d+(\.0*)?\s*$",
+    "double": r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$",
+}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -45,9 +51,20 @@ class Field:
         return self.kind in CHECKED_KINDS
 
 
+def parse_whole(text: Column) -> Column:
+    """VARIANT of ``text`` when all of it is one JSON value, else NULL.
+
+    The parser ignores what follows a value, so the text is read as a member
+    of an object whose next member must be found as well.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    return F.get(F.transform(F.array(wrapped), lambda doc: F.when(
+        F.try_variant_get(doc, "$.end", "int") == 1, F.try_variant_get(doc, "$.value", "variant"))), F.lit(0))
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else NULL."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is a JSON object and nothing else, else NULL."""
+    return F.when(text.rlike(r"^\s*\{"), parse_whole(text))
 
 
 def text_at(doc: Column, path: str) -> Column:
@@ -109,7 +126,10 @@ class PathReader:
             return self.text(field.path)
         if field.kind == "timestamp":
             return timestamp_from_text(self.text(field.path))
-        return F.col(self._typed_name(field.path, field.kind))
+        typed = F.col(self._typed_name(field.path, field.kind))
+        if field.kind in NUMBER_TEXT:
+            return F.when(self.text(field.path).rlike(NUMBER_TEXT[field.kind]), typed)
+        return typed
 
     def unreadable(self, field: Field) -> Column:
         return self.text(field.path).isNotNull() & self.value(field).isNull()

@@ -53,7 +53,8 @@ def fingerprint(df: DataFrame, table: str) -> DataFrame:
     key = CONFIG_SPECS[table][0] if table in CONFIG_SPECS else df.columns[0]
     cols = [c for c in df.columns if c not in BOOKKEEPING]
     rows = df.select(F.struct(F.col(key).alias("k"),
-                              F.to_json(F.struct(*[F.col(c) for c in cols])).alias("j")).alias("r"))
+                              F.to_json(F.struct(*[F.col(c) for c in cols]),
+                                        {"ignoreNullFields": "false"}).alias("j")).alias("r"))
     agg = rows.agg(F.count(F.lit(1)).alias("row_count"), F.sort_array(F.collect_list("r")).alias("rs"))
     snapshot = F.concat(F.lit("["), F.array_join(F.transform("rs", lambda r: r["j"]), ","), F.lit("]"))
     return agg.select(F.lit(table).alias("table_name"), "row_count",

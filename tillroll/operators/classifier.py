@@ -87,6 +87,24 @@ def classifier_metrics(scored: DataFrame) -> DataFrame:
                         f1.alias("f1"), support.alias("support"))
 
 
+def classifier_summary(scored: DataFrame) -> DataFrame:
+    """Overall scores of (actual, predicted) pairs in one row: accuracy, the
+    share of the most common label, and means of the per-label scores, plain
+    (macro) and weighted by support; undefined scores count as 0."""
+    labels = classifier_metrics(scored).na.fill(0.0)
+    n = F.sum("support")
+    means = []
+    for score_name in ("precision", "recall", "f1"):
+        means.append(F.avg(score_name).alias(f"macro_{score_name}"))
+    for score_name in ("precision", "recall", "f1"):
+        means.append((F.sum(F.col(score_name) * F.col("support")) / F.nullif(n, F.lit(0)))
+                     .alias(f"weighted_{score_name}"))
+    return labels.agg(
+        F.coalesce(n, F.lit(0)).alias("customers"),
+        (F.sum(F.round(F.col("recall") * F.col("support"))) / F.nullif(n, F.lit(0))).alias("accuracy"),
+        (F.max("support") / F.nullif(n, F.lit(0))).alias("baseline_accuracy"), *means)
+
+
 def predict_segments(model: PipelineModel, features: DataFrame, dim: DataFrame) -> DataFrame:
     """Predicted segment and confidence (3 places) joined to the true segment."""
     scored = score(model, features, decimals=3).select("customer_id", "predicted_segment", "confidence")

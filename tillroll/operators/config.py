@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tillroll.functions.payload import parse_whole
 from tillroll.functions.times import ntz
 
 # Key column and required (never NULL) columns of each configuration table.
@@ -33,6 +34,14 @@ def strip_quotes(text: Column) -> Column:
     return F.regexp_replace(text, r'^"(.*)"$', "$1")
 
 
+def _numbers_quoted(array: Column) -> Column:
+    """The JSON text of a flat array with its numbers in quotes, so that reading
+    them as text keeps their spelling; nested values are left as they are."""
+    outside_strings = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*")*+)(-?\d[\d.eE+-]*)'
+    return F.when(array.rlike(r"(?s)^\s*\[.*[\[{]"), array) \
+        .otherwise(F.regexp_replace(array, outside_strings, '$1"$2"'))
+
+
 def typed_parameters(params: DataFrame) -> DataFrame:
     """Each parameter's JSON text decoded into a column chosen by its tag.
 
@@ -44,14 +53,15 @@ def typed_parameters(params: DataFrame) -> DataFrame:
     """
     tag, value = F.col("parameter_type"), F.col("parameter_value")
     bare = strip_quotes(value)
-    doc = F.try_parse_json(value)
+    doc = parse_whole(value)
     number = F.when(bare.rlike(DECIMAL_NUMBER), F.trim(bare).try_cast("double"))
     known = tag.isin("NUMBER", "BOOLEAN", "ARRAY", "OBJECT")
     return params.select(
         "parameter_name", "parameter_type",
         F.when(tag == "NUMBER", number).alias("number_value"),
         F.when(tag == "BOOLEAN", F.lower(bare).isin(*TRUE_WORDS)).alias("boolean_value"),
-        F.when(tag == "ARRAY", F.try_variant_get(doc, "$", "array<string>")).alias("array_value"),
+        F.when(tag == "ARRAY", F.when(F.schema_of_variant(doc).startswith("ARRAY"),
+                                      F.from_json(_numbers_quoted(value), "array<string>"))).alias("array_value"),
         F.when(tag == "OBJECT", F.when(F.schema_of_variant(doc).startswith("OBJECT"),
                                        F.get_json_object(value, "$"))).alias("object_value"),
         F.when(~known | tag.isNull(), bare).alias("string_value"))
@@ -93,7 +103,7 @@ def config_report(config: dict[str, DataFrame]) -> DataFrame:
                 c = F.try_parse_json(c)
             members.append(c.alias(out))
         entries = df.select(F.lit(label).alias("section"), F.col(key).alias("name"),
-                            F.to_json(F.struct(*members)).alias("value"), "description")
+                            F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("value"), "description")
         head = df.sparkSession.range(1).select(F.lit(header).alias("section"), F.lit("").alias("name"),
                                   F.lit(None).cast("string").alias("value"), F.lit("").alias("description"))
         parts += [entries, head]
@@ -121,12 +131,13 @@ def update_segment_value(segments: DataFrame, segment: str, avg_order_value: flo
 
 def _format_problem(table: str) -> Column | None:
     if table == "product_categories":
-        months = F.try_variant_get(F.try_parse_json(F.col("seasonal_peak_months")), "$", "array<string>")
-        ok = (months.isNotNull()
-              & F.forall(months, lambda m: m.rlike(r"^[0-9]+$") & m.try_cast("int").between(1, 12)))
+        doc = parse_whole(F.col("seasonal_peak_months"))
+        months = F.try_variant_get(doc, "$", "array<bigint>")
+        ok = (F.schema_of_variant(doc).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+              & F.forall(months, lambda m: m.between(1, 12)))
         return F.when(~F.coalesce(ok, F.lit(False)), F.lit("seasonal_peak_months"))
     if table == "generation_parameters":
-        return F.when(F.try_parse_json(F.col("parameter_value")).isNull(), F.lit("parameter_value"))
+        return F.when(parse_whole(F.col("parameter_value")).isNull(), F.lit("parameter_value"))
     return None
 
 

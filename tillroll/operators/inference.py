@@ -100,23 +100,33 @@ def model_extract(files: DataFrame, questions: dict[str, str], factory: ModelFac
     return _non_empty(files).select("path", "content").mapInPandas(run, schema)
 
 
-def model_filter(files: DataFrame, statement: str, factory: ModelFactory) -> DataFrame:
-    """The non-empty files for which the model judges ``statement`` true."""
+def model_judge(files: DataFrame, statement: str, factory: ModelFactory) -> DataFrame:
+    """The non-empty files with ``holds``, the model's judgement of ``statement``,
+    and ``error``, the reason where the model failed on a file."""
     ship_package(files.sparkSession)
 
-    @pandas_udf("boolean")
-    def holds(content: pd.Series, path: pd.Series) -> pd.Series:
+    @pandas_udf("holds boolean, error string")
+    def judged(content: pd.Series, path: pd.Series) -> pd.DataFrame:
         model = worker_model(factory)
         out = []
         for c, p in zip(content, path):
             try:
-                out.append(bool(model.judge(statement, bytes(c), p)))
-            except Exception:  # a file the model cannot judge is not kept
-                out.append(False)
-        return pd.Series(out)
+                out.append((bool(model.judge(statement, bytes(c), p)), None))
+            except Exception as error:  # the file is returned with the error
+                out.append((None, f"{type(error).__name__}: {error}"))
+        return pd.DataFrame(out, columns=["holds", "error"]).astype({"holds": object, "error": object})
+
+    return _non_empty(files).withColumn("_judged", judged(F.col("content"), F.col("path"))) \
+        .select("*", "_judged.holds", "_judged.error").drop("_judged", "content")
+
+
+def model_filter(files: DataFrame, statement: str, factory: ModelFactory) -> DataFrame:
+    """The non-empty files for which the model judges ``statement`` true.
 
-    candidates = _non_empty(files)
-    return candidates.where(holds(F.col("content"), F.col("path"))).drop("content")
+    Files that the model fails on are not among them; ``model_judge`` returns
+    those with their errors.
+    """
+    return model_judge(files, statement, factory).where("holds").drop("holds", "error")
 
 
 def document_fields(files: DataFrame, factory: ModelFactory, fields: list[str]) -> DataFrame:

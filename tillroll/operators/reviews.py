@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 def review_summary(reviews: DataFrame) -> DataFrame:
     """Review count and mean rating rounded half up to two places.
 
-    The mean is taken in decimal arithmetic so the rounding sees the exact
-    value, not its nearest double.
+    The rounding is done in whole numbers, so it sees the exact mean.
     """
-    mean = F.sum(F.col("rating").cast("decimal(38,0)")) / F.count("rating").cast("decimal(38,0)")
+    hundredths = F.expr("(200 * sum(rating) + count(rating)) div nullif(2 * count(rating), 0)")
     return reviews.agg(F.count(F.lit(1)).alias("review_count"),
-                       F.round(mean, 2).cast("double").alias("avg_rating"))
+                       (hundredths / 100).alias("avg_rating"))
 
 
 def review_rating_by_category(reviews: DataFrame) -> DataFrame:

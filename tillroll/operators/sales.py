@@ -306,11 +306,12 @@ def reprice_purchases(purchases: DataFrame, tax_rate: str = TAX_RATE) -> DataFra
     shipping = F.coalesce(F.col("shipping_cost").cast(money), F.lit(0).cast(money))
     known = price.isNotNull() & qty.isNotNull()
     subtotal = F.when(known, _cents(price * qty))
-    tax = F.when(known, _cents((subtotal - discount) * F.lit(tax_rate).cast("decimal(6,4)")))
+    taxed = (subtotal - discount).cast("decimal(20,6)")
+    tax = F.when(known, _cents(taxed * F.lit(tax_rate).cast("decimal(6,4)")))
     total = F.when(known, _cents(subtotal - discount + tax + shipping))
     stated = F.col("final_total")
     mismatch = (total.isNull() | stated.isNull()
-                | (F.abs(total.cast("double") - stated) > F.lit(0.01)))
+                | (F.abs(total - stated.cast(money)) > F.lit("0.01").cast("decimal(4,2)")))
     return purchases.select(
         "event_id", subtotal.cast("double").alias("subtotal"), tax.cast("double").alias("tax_amount"),
         total.cast("double").alias("final_total"), stated.alias("stated_final_total"),

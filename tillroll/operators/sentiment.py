@@ -25,9 +25,9 @@ LABELS = ["negative", "neutral", "positive"]
 
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters (built from Unicode
-    decompositions of U+00C0 to U+024F)."""
+    decompositions of U+00C0 to U+024F and U+1E00 to U+1EFF)."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFKD", ch)[:1]
         if base != ch and base.isascii() and base.isalpha():
@@ -41,7 +41,8 @@ _ACCENTED, _PLAIN = _accent_table()
 
 def normalise_text(text: Column) -> Column:
     """Lower case, accents removed, surrounding spaces trimmed."""
-    return F.trim(F.lower(F.translate(F.coalesce(text, F.lit("")), _ACCENTED, _PLAIN)))
+    plain = F.translate(F.coalesce(text, F.lit("")), _ACCENTED, _PLAIN)
+    return F.trim(F.lower(F.regexp_replace(plain, r"\p{M}+", "")))
 
 
 def rating_label(rating: Column) -> Column:

@@ -14,14 +14,15 @@ give the same rows; pass another ``now`` to the operators for live runs.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.payload import parse_whole
 from tillroll.functions.times import ntz
-from tillroll.operators import (audit, bronze, classifier, config, customers, events, files, forecast, gold,
-                                reviews, sales, sentiment, status, synth)
+from tillroll.operators import (assign, audit, bronze, classifier, config, customers, events, files, forecast, gold,
+                                reviews, sales, sentiment, status)
 from tillroll.plans import refresh
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
@@ -48,22 +49,12 @@ def bronze_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact: the written table when ``root`` holds a refreshed
-    deployment (``gold/fct_sales``), else one refresh of an empty target over
-    the raw log, derived in the same plan."""
-    written = refresh.Layout(root).fct
-    if refresh.table_exists(spark, written):
-        return refresh.read_fct(spark, written)
+    """The sales fact of one refresh over the raw log."""
     return gold.refresh_fct(bronze_purchase_rows(spark, root), None, REPORT_CLOCK)
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The customer dimension: the written table when ``root`` holds one
-    (``gold/dim_customers``), else one refresh of an empty target over the
-    raw log."""
-    written = refresh.Layout(root).dim
-    if refresh.table_exists(spark, written):
-        return refresh.read_dim(spark, written)
+    """The customer dimension of one refresh over the raw log."""
     return gold.refresh_dim(bronze_customer_rows(spark, root), None, REPORT_CLOCK)
 
 
@@ -160,15 +151,15 @@ def event_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    return events.late_arrival_report(raw_events(spark, root))
+    return events.late_arrival_report(read_table(spark, root, "raw_events"))
 
 
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return events.data_freshness(raw_events(spark, root))
+    return events.data_freshness(read_table(spark, root, "raw_events"))
 
 
 def historical_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return events.historical_patterns(raw_events(spark, root), REPORT_DATE, days=30)
+    return events.historical_patterns(read_table(spark, root, "raw_events"), REPORT_DATE, days=30)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -497,6 +488,10 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     return classifier.classifier_metrics(train_segment_classifier(spark, root))
 
 
+def classifier_summary(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.classifier_summary(train_segment_classifier(spark, root))
+
+
 def predict_segments(spark: SparkSession, root: str) -> DataFrame:
     model, features, _ = _segment_model(spark, root)
     return classifier.predict_segments(model, features, customer_dimension(spark, root))
@@ -569,48 +564,17 @@ def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Synthetic data -----------------------------------------------------------------
-# Sized from the given tables so the generated volume follows the real one.
-
-SYNTH_SEED = 42
-
-
-def _synth_setup(spark: SparkSession, root: str):
-    cfg = synth.Config(read_config(spark, root))
-    lifecycle_total = sum(r.customer_count for r in cfg.lifecycle.values())
-    known = read_table(spark, root, "customer_status").count()
-    people = synth.synth_customers(spark, cfg, REPORT_CLOCK, SYNTH_SEED, scale=known / lifecycle_total)
-    return cfg, people
-
-
-def synth_customers(spark: SparkSession, root: str) -> DataFrame:
-    """As many synthetic customers as the status table holds."""
-    return _synth_setup(spark, root)[1]
-
-
-def _raw_type_count(spark: SparkSession, root: str, event_type: str) -> int:
-    return raw_events(spark, root).where(F.col("event_type") == event_type).count()
-
-
-def synth_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """As many synthetic purchase events as the raw log holds purchases."""
-    cfg, people = _synth_setup(spark, root)
-    return synth.synth_purchases(people, cfg, _raw_type_count(spark, root, "purchase"), REPORT_CLOCK, SYNTH_SEED)
-
-
-def synth_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """As many synthetic profile events as the raw log holds profiles."""
-    cfg, people = _synth_setup(spark, root)
-    return synth.synth_profiles(people, cfg, _raw_type_count(spark, root, "customer_profile"),
-                                REPORT_CLOCK, SYNTH_SEED)
-
+# Featured categories ---------------------------------------------------------------
 
-def backfill_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """The 30 days before the report date at the raw log's mean daily purchase volume."""
-    cfg, people = _synth_setup(spark, root)
-    purchases = raw_events(spark, root).where(F.col("event_type") == "purchase")
-    volume = purchases.agg(F.count(F.lit(1)).alias("n"),
-                           F.count_distinct(F.to_date("timestamp")).alias("d")).first()
-    daily = max(1, int(volume.n / max(volume.d, 1)))
-    end = REPORT_DATE - timedelta(days=1)
-    return synth.backfill_purchases(people, cfg, end - timedelta(days=29), end, daily, SYNTH_SEED)
+def weighted_assign(spark: SparkSession, root: str) -> DataFrame:
+    """A featured product category for each customer and month; categories in
+    their peak season are twice as likely."""
+    peaks = F.try_variant_get(parse_whole(F.col("seasonal_peak_months")), "$", "array<bigint>")
+    months = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(12).cast("bigint"))).alias("month")
+    weights = read_table(spark, root, "product_categories") \
+        .select("category_name", peaks.alias("peaks"), months) \
+        .select("month", "category_name",
+                F.when(F.array_contains("peaks", F.col("month")), 2.0).otherwise(1.0).alias("weight"))
+    people = customer_dimension(spark, root).select("customer_id", months)
+    return assign.weighted_assign(people, weights, "month", ["customer_id", "month"], 42, label="category_name") \
+        .select("customer_id", "month", "category_name")

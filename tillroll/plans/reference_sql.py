@@ -542,7 +542,7 @@ t AS (SELECT *, round((sub - disc) * 0.08, 2) AS tax FROM s)""",
         """SELECT event_id, CAST(sub AS DOUBLE) AS subtotal, CAST(tax AS DOUBLE) AS tax_amount,
   CAST(round(sub - disc + tax + ship, 2) AS DOUBLE) AS final_total, stated_final_total,
   COALESCE(sub IS NULL OR stated_final_total IS NULL
-    OR abs(CAST(round(sub - disc + tax + ship, 2) AS DOUBLE) - stated_final_total) > 0.01, true) AS mismatch
+    OR abs(round(sub - disc + tax + ship, 2) - CAST(stated_final_total AS DECIMAL(18,6))) > 0.01, true) AS mismatch
 FROM t"""),
 
     "trailing_history": _with(GOLD + """,

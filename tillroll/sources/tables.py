@@ -34,15 +34,12 @@ def read_config(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when its scan is narrower.
+    """``df`` dealt over as many partitions as ``spark.tillroll.scanPartitions`` says.
 
     A table stored as a few very large row groups is read by a few tasks, and
-    any heavy per-row work after the scan (parsing JSON payloads) would run on
-    those few cores. Such input is redistributed round-robin first; input
-    that already has enough partitions (any large table) is left untouched,
-    so no shuffle is added at scale.
+    heavy work on each row, such as parsing JSON payloads, would run on those
+    few cores. Set the value for such tables; without it the scan's own
+    partitions are kept and nothing is moved.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.tillroll.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

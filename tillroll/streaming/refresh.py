@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import bronze, gold
+from tillroll.plans.refresh import table_exists
 from tillroll.streaming.sources import batch_folder
 
 
@@ -108,11 +109,9 @@ def read_stream_bronze(spark: SparkSession, layout: StreamLayout, route: str) ->
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return None
-    return table.where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def stream_to_gold(stream: DataFrame, layout: StreamLayout, clock: Callable[[], datetime] = utc_now,

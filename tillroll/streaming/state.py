@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import bronze, status
+from tillroll.plans.refresh import table_exists
 from tillroll.streaming.refresh import utc_now
 from tillroll.streaming.sources import batch_folder
 
@@ -60,8 +61,11 @@ def stream_status_merge(changes: DataFrame, base_status: DataFrame, out: str, ch
     folds = status.fold_changes(changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = base_status.join(batch.select("customer_id"), "customer_id", "left_semi")
-        status.apply_folds(touched, batch, clock()) \
+        folder = batch_folder(f"{checkpoint}-folds", batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        written = batch.sparkSession.read.parquet(folder)
+        touched = base_status.join(written.select("customer_id"), "customer_id", "left_semi")
+        status.apply_folds(touched, written, clock()) \
             .write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
     return _start(folds, handle, checkpoint, available_now, trigger)
@@ -69,11 +73,9 @@ def stream_status_merge(changes: DataFrame, base_status: DataFrame, out: str, ch
 
 def current_status(spark: SparkSession, base_status: DataFrame, out: str) -> DataFrame:
     """The status table after all merged batches so far."""
-    try:
-        updates = spark.read.parquet(out)
-    except Exception:
+    if not table_exists(spark, out):
         return base_status.select(*status.STATUS_COLUMNS)
-    return overlay(base_status.select(*status.STATUS_COLUMNS), latest_per_batch(updates))
+    return overlay(base_status.select(*status.STATUS_COLUMNS), latest_per_batch(spark.read.parquet(out)))
 
 
 # Customer purchase state ---------------------------------------------------------
