@@ -20,6 +20,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -80,20 +81,39 @@ class Encoder:
     """Encodes texts, remembering the ids of chunks between blanks.
 
     The tokenizer must never join characters across a blank or a line break,
-    which holds for tokenizers that split off white space and drop it.
+    which holds for tokenizers that split off white space and drop it. New
+    chunks are encoded many at a time, with a mark between them.
     """
 
-    def __init__(self, tokenizer: str, keep: int = 500_000):
+    MARK, AT_ONCE = "\x01", 200
+
+    def __init__(self, tokenizer: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_file(tokenizer), keep
+        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self._empty()
 
     def _empty(self) -> None:
         self.place: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.uint32, sizes.sum()), sizes
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks one after another, and the number of ids of each."""
+        between = f" {self.MARK} "
+        ids, _ = self._encode([between.join([*chunks[i:i + self.AT_ONCE], ""])
+                               for i in range(0, len(chunks), self.AT_ONCE)])
+        ends = np.flatnonzero(ids == self.mark[0])
+        if len(self.mark) != 1 or len(ends) != len(chunks):  # the mark stands in a chunk too
+            return self._encode(chunks)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -101,11 +121,9 @@ class Encoder:
             self._empty()
         new = list(set().union(*split) - self.place.keys())
         if new:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            lists = [encoding.ids for encoding in found]
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids, sizes = self._encode_chunks(new)
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + sizes.cumsum()])
         many = np.fromiter(map(len, split), np.int64, len(split))
         at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, many.sum())
@@ -116,9 +134,15 @@ class Encoder:
         return ids, np.diff(ends[many.cumsum() - 1], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(tokenizer)
+
+
 def _write(tokenizer: str, end_id: int, folder: str, shard_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encoder = TaskContext.get(), Encoder(tokenizer)
+        task, encoder = TaskContext.get(), _encoder(tokenizer)
         parts = 0
         keys, counts, tokens, held = [], [], [], 0
 
