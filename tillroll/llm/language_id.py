@@ -197,7 +197,7 @@ def _expected(pieces: list[str], chance: np.ndarray, at_once: int = 4_000):
                     for size in range(min(LONGEST_PIECE, longest - start)):
                         after[start] += after[start + size + 1] * here[size, start]
                 weight = n / after[0]
-                for size in range(LONGEST_PIECE):
+                for size in range(min(LONGEST_PIECE, longest)):
                     used = before[:longest - size] * here[size, :longest - size] * after[size + 1:] * weight
                     total += np.bincount(flat[size, :longest - size].ravel(), used.ravel(), total.size)
         at = np.flatnonzero(total)

@@ -38,7 +38,8 @@ def with_fingerprint(df: DataFrame, text: str, into: str, k: int = 5, window: in
     last = F.when(size == 0, -1).otherwise(F.greatest(size - k, F.lit(0)))
     least = F.array_distinct(F.transform(
         places(F.when(F.size(runs) == 0, -1).otherwise(F.greatest(F.size(runs) - window, F.lit(0)))),
-        lambda i: F.least(*[F.get(runs, i + j) for j in range(window)])))
+        lambda i: F.array_min(F.array(*[F.get(runs, i + j) for j in range(window)])) if window == 1 else
+        F.least(*[F.get(runs, i + j) for j in range(window)])))
     return df.withColumn(words, split).withColumn(runs, F.transform(places(last), run)) \
         .withColumn(into, least).drop(words, runs)
 
