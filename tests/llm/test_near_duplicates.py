@@ -65,10 +65,17 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, component_id string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {row["component_id"] for row in kept.collect()} == {"x", "z", "n", None}
+    assert {row["component_id"] for row in kept.collect()} == {"x", "z", None}
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_without_ids_and_with_repeated_ids(spark):
+    one, two, three = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(None, one), (None, one), (5, two), (5, two), (5, three), (6, three), (4, three), (None, two)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda row: row[1]) == [(None, one), (5, two), (4, three)]
+
+
 def test_components_of_a_long_path(spark):
     path = list(range(400))
     random.Random(1).shuffle(path)

@@ -263,9 +263,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Two documents are linked if their sets of ``words``-word shingles share at
     least ``similarity`` percent of their union. ``component_id`` is the least
     id that links lead to; ``kept`` marks the row with that id. Texts without
-    words have no set and no links. Rows with equal ids are judged each by its
-    own text; a row without id belongs to no component and is kept. Other
-    columns of ``docs`` are not read.
+    words have no set and no links. Ids should be distinct: of different texts
+    with one id not all are compared, and a row without id belongs to no
+    component and is kept. Other columns of ``docs`` are not read.
 
     ``trees`` sets the recall, ``small`` is the size up to which a node is
     compared exhaustively, ``depth`` how often larger ones branch before their
@@ -296,10 +296,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **how) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the least id."""
-    judged = near_duplicates(docs, doc_id=doc_id, **how)
-    dropped = judged.groupBy(F.col("doc_id").alias("__dropped")).agg(F.max("kept").alias("kept")).where("NOT kept")
-    return docs.join(dropped.select("__dropped"), F.col(doc_id) == F.col("__dropped"), "left_anti")
+    """``docs`` with one row of each group of near duplicates, the one with the least id.
+
+    Rows without id and rows with equal ids are compared like all others. Of
+    several rows with a group's least id one stays, and a row without id stays
+    only where no row of its group has one.
+    """
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "near-rows")
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
+    groups = near_duplicates(rows, doc_id="__row", **how).select(F.col("doc_id").alias("__row"), F.col("component_id").alias("__group"))
+    order = F.struct(F.col("__id").isNull().alias("nameless"), "__id", "__row")
+    kept = rows.select("__row", F.col(doc_id).alias("__id")).join(groups, "__row") \
+        .groupBy("__group").agg(F.min(order)["__row"].alias("__row"))
+    return rows.join(kept, "__row", "left_semi").drop("__row")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
