@@ -26,6 +26,14 @@ def test_language(docs):
     assert {r["lang_pred"] for r in identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_from_a_sample(spark):
+    english, german = "the cat sat on the mat and the dog was there", "der hund und die katze sind nicht hier im haus"
+    rows = [(english, "en")] * 3000 + [(german, "de")] * 3
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = identify(docs.distinct(), train(docs, default_vocabulary(), max_docs=60)).collect()
+    assert {r["text"]: r["lang_pred"] for r in found} == {english: "en", german: "de"}
+
+
 def test_mixture(docs):
     mixed = mix_sources(docs, size=200.0, flatten=0.0)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "rate", "copy"]

@@ -206,13 +206,26 @@ def _expected(pieces: list[str], chance: np.ndarray, at_once: int = 4_000):
     return expect
 
 
+def _shares(counts: dict[str, int], total: int, least: int = 20) -> dict[str, float]:
+    """The share of each language's rows to sample: as many of each language, and all rows of those that have fewer.
+
+    The sample has about ``total`` rows, or ``least`` of each language if those are more.
+    """
+    left, each = float(total), float(least)
+    for i, n in enumerate(sorted(counts.values())):
+        each = max(least, left / (len(counts) - i))
+        left -= min(n, each)
+    return {lang: min(1.0, each / n) for lang, n in counts.items()}
+
+
 def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang", max_docs: int = 50_000,
           rounds: int = 3) -> LanguageModel:
     """Learns piece probabilities from the labelled rows of ``docs``.
 
     ``vocabulary`` is the path of a public sentencepiece model; only its list
     of pieces is used. Rows without text or label are left out. Above
-    ``max_docs`` labelled rows a random sample of about that many is used.
+    ``max_docs`` labelled rows a random sample of about that many is used, with
+    equal numbers of each language and all rows of languages that have fewer.
     Without labelled rows the model knows no language.
     """
     spark = docs.sparkSession
@@ -222,8 +235,8 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
     languages, pieces = sorted(known), read_pieces(vocabulary)
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces) + 2, 0)))
-    share = max_docs / sum(known.values())
-    sample = labelled.sample(fraction=share, seed=11) if share < 1 else labelled
+    many = sum(known.values()) > max_docs
+    sample = labelled.sampleBy("lang", _shares(known, max_docs), seed=11) if many else labelled
     folder = fresh_folder(spark, "language-words")
     (sample.mapInPandas(_count_words(languages), "word string, lang int, n bigint")
         .groupBy("word", "lang").agg(F.sum("n").alias("n")).write.parquet(folder))
