@@ -14,23 +14,27 @@ from tillroll.streaming import refresh as stream_refresh
 
 
 def test_only_whole_json_objects_parse(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} xx', '{"a":1}] xx', '{"a":1}} xx', '{"a":1} {"b":2}', "[1]", '{"a":', None]
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} xx', '{"a":1}] xx', '{"a":1}} xx', '{"a":1} {"b":2}', "[1]", '{"a":', None, '{"a":1},"b":2',
+             '{"a":1},"end":1} junk', '{"a":1},2', '{"a":1}, 5] junk']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = {r["i"] for r in rows.where(parse_object(F.col("t")).isNotNull()).collect()}
     assert found == {0, 1}
 
 
 def test_numbers_are_read_only_from_numbers(spark):
-    values = ["2", '"2"', "2.5", '"2.5"', '"5d"', '"NaN"', '"1e3"', "null"]
+    values = ["2", '"2"', "2.5", '"2.5"', '"5d"', '"NaN"', '"1e3"', "null", '"2.0"', "1e10", '" 7 "', "1e-1",
+              "99999999999999999999"]
     rows = spark.createDataFrame([(i, f'{{"n":{v}}}') for i, v in enumerate(values)], "i int, t string")
     fields = [Field("whole", "$.n", "bigint"), Field("real", "$.n", "double")]
     reader = PathReader(fields)
     read = reader.generate(rows.select("i", parse_object(F.col("t")).alias("doc")), "doc", keep=["i"])
     got = read.select("i", *[reader.value(f).alias(f.name) for f in fields],
                       reader.any_unreadable(fields[:1]).alias("bad")).orderBy("i").collect()
-    assert [r["whole"] for r in got] == [2, 2, None, None, None, None, None, None]
-    assert [r["real"] for r in got] == [2, 2, 2.5, 2.5, None, None, 1000, None]
-    assert [r["bad"] for r in got] == [False, False, True, True, True, True, True, False]
+    assert [r["whole"] for r in got] == [
+        2, 2, None, None, None, None, 1000, None, 2, 10**10, 7, None, None]
+    assert [r["real"] for r in got] == [2, 2, 2.5, 2.5, None, None, 1000, None, 2, 1e10, 7, 0.1, 1e20]
+    assert [r["bad"] for r in got] == [
+        False, False, True, True, True, True, False, False, False, False, False, True, True]
 
 
 def test_totals_that_differ_by_exactly_a_cent_agree(spark):
@@ -45,7 +49,7 @@ def test_totals_that_differ_by_exactly_a_cent_agree(spark):
 
 
 def test_configuration_formats(spark):
-    texts = ["[3, 4]", " [ 12 ] ", '["3", "4"]', "[3,4] junk", "[0]", "[1.5]", "3", "[]"]
+    texts = ["[3, 4]", " [ 12 ] ", '["3", "4"]', "[3,4] junk", "[0]", "[1.5]", "3", "[]", '[3],"x":1', "[3.0]"]
     rows = spark.createDataFrame(
         [(str(i), t, 0.1, 0.1, None) for i, t in enumerate(texts)],
         "category_name string, seasonal_peak_months string, margin_rate double, return_rate double, description string") \
@@ -55,6 +59,10 @@ def test_configuration_formats(spark):
     typed = spark.createDataFrame([("a", "[1.50, 1e3, \"x\"]", "ARRAY")],
                                   "parameter_name string, parameter_value string, parameter_type string")
     assert config.typed_parameters(typed).first()["array_value"] == ["1.50", "1e3", "x"]
+    odd = typed.withColumn("parameter_value", F.lit('["a[b", 1.50]'))
+    assert config.typed_parameters(odd).first()["array_value"] == ["a[b", "1.50"]
+    months = rows.select(config.peak_months(F.col("seasonal_peak_months")).alias("m")).collect()
+    assert [r["m"] for r in months][:4] == [[3, 4], [12], None, None]
     snapshot = json.loads(audit.fingerprint(rows.limit(1), "product_categories").first()["snapshot"])
     assert snapshot[0]["description"] is None
 

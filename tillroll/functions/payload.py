@@ -26,11 +26,14 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 CHECKED_KINDS = ("bigint", "double", "timestamp")
 
-# What a number's text must look like; whole numbers have no fraction but zeros.
-NUMBER_TEXT = {
-    "bigint": r"^\s*[+-]?\d+(\.0*)?\s*$",
-    "double": r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$",
-}
+# What a number's text must look like.
+NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def whole_number(text: Column) -> Column:
+    """The BIGINT that a number's text stands for, however it is written (``2``, ``2.0``, ``1e3``), else NULL."""
+    number = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("decimal(38,18)"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,14 @@ class Field:
 def parse_whole(text: Column) -> Column:
     """VARIANT of ``text`` when all of it is one JSON value, else NULL.
 
-    The parser ignores what follows a value, so the text is read as a member
-    of an object whose next member must be found as well.
+    The parser ignores what follows a value, so the text is read as the first
+    element of an array that must go on with the text's own hash. No text can
+    hold that hash, so none can close the array or add elements unnoticed.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     return F.get(F.transform(F.array(wrapped), lambda doc: F.when(
-        F.try_variant_get(doc, "$.end", "int") == 1, F.try_variant_get(doc, "$.value", "variant"))), F.lit(0))
+        F.try_variant_get(doc, "$[1]", "bigint") == mark, F.try_variant_get(doc, "$[0]", "variant"))), F.lit(0))
 
 
 def parse_object(text: Column) -> Column:
@@ -84,7 +89,7 @@ class PathReader:
     """Reads a fixed set of fields from a VARIANT column in one step.
 
     ``generate`` returns the input's ``keep`` columns plus one text column per
-    distinct path and one typed column per (path, number or boolean kind).
+    distinct path and one typed column per (path, double or boolean kind).
     ``value``, ``text`` and ``unreadable`` then give column expressions over
     that output.
     """
@@ -97,7 +102,7 @@ class PathReader:
             if f.path not in self._kinds:
                 self._paths.append(f.path)
                 self._kinds[f.path] = set()
-            if f.kind in ("bigint", "double", "boolean"):
+            if f.kind in ("double", "boolean"):
                 self._kinds[f.path].add(f.kind)
 
     def _slot(self, path: str) -> int:
@@ -126,9 +131,11 @@ class PathReader:
             return self.text(field.path)
         if field.kind == "timestamp":
             return timestamp_from_text(self.text(field.path))
+        if field.kind == "bigint":
+            return whole_number(self.text(field.path))
         typed = F.col(self._typed_name(field.path, field.kind))
-        if field.kind in NUMBER_TEXT:
-            return F.when(self.text(field.path).rlike(NUMBER_TEXT[field.kind]), typed)
+        if field.kind == "double":
+            return F.when(self.text(field.path).rlike(NUMBER_TEXT), typed)
         return typed
 
     def unreadable(self, field: Field) -> Column:

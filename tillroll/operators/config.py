@@ -37,9 +37,17 @@ def strip_quotes(text: Column) -> Column:
 def _numbers_quoted(array: Column) -> Column:
     """The JSON text of a flat array with its numbers in quotes, so that reading
     them as text keeps their spelling; nested values are left as they are."""
-    outside_strings = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*")*+)(-?\d[\d.eE+-]*)'
-    return F.when(array.rlike(r"(?s)^\s*\[.*[\[{]"), array) \
-        .otherwise(F.regexp_replace(array, outside_strings, '$1"$2"'))
+    outside_strings = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*)'
+    nested = r'(?s)^\s*\[(?:[^"\[{]|"(?:[^"\\]|\\.)*+")*+[\[{]'
+    return F.when(array.rlike(nested), array).otherwise(F.regexp_replace(array, outside_strings, '$1"$2"'))
+
+
+def peak_months(text: Column) -> Column:
+    """The months of a JSON array of whole numbers from 1 to 12; NULL for any other text."""
+    doc = parse_whole(text)
+    months = F.try_variant_get(doc, "$", "array<bigint>")
+    whole = F.schema_of_variant(doc).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+    return F.when(whole & F.forall(months, lambda m: m.between(1, 12)), months)
 
 
 def typed_parameters(params: DataFrame) -> DataFrame:
@@ -131,11 +139,7 @@ def update_segment_value(segments: DataFrame, segment: str, avg_order_value: flo
 
 def _format_problem(table: str) -> Column | None:
     if table == "product_categories":
-        doc = parse_whole(F.col("seasonal_peak_months"))
-        months = F.try_variant_get(doc, "$", "array<bigint>")
-        ok = (F.schema_of_variant(doc).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-              & F.forall(months, lambda m: m.between(1, 12)))
-        return F.when(~F.coalesce(ok, F.lit(False)), F.lit("seasonal_peak_months"))
+        return F.when(peak_months(F.col("seasonal_peak_months")).isNull(), F.lit("seasonal_peak_months"))
     if table == "generation_parameters":
         return F.when(parse_whole(F.col("parameter_value")).isNull(), F.lit("parameter_value"))
     return None

@@ -19,7 +19,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.payload import parse_whole
 from tillroll.functions.times import ntz
 from tillroll.operators import (assign, audit, bronze, classifier, config, customers, events, files, forecast, gold,
                                 reviews, sales, sentiment, status)
@@ -569,7 +568,7 @@ def stream_customer_state(spark: SparkSession, root: str) -> DataFrame:
 def weighted_assign(spark: SparkSession, root: str) -> DataFrame:
     """A featured product category for each customer and month; categories in
     their peak season are twice as likely."""
-    peaks = F.try_variant_get(parse_whole(F.col("seasonal_peak_months")), "$", "array<bigint>")
+    peaks = config.peak_months(F.col("seasonal_peak_months"))
     months = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(12).cast("bigint"))).alias("month")
     weights = read_table(spark, root, "product_categories") \
         .select("category_name", peaks.alias("peaks"), months) \
