@@ -165,24 +165,26 @@ def _bronze_route(r: PathReader) -> Column:
              .when((doc_type == PURCHASE_TYPE) & _purchase_loadable(r), F.lit(PURCHASES)))
 
 
-def classify_events(raw: DataFrame) -> DataFrame:
+def classify_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw row: the bronze table it loads into (NULL for none),
-    its quarantine reason (NULL for none) and the payload's customer id."""
+    its quarantine reason (NULL for none) and the payload's customer id;
+    ``keep`` names further columns to carry along."""
     r = ALL_READER
-    rows = _shred(raw, r, ["event_id", "event_type", "created_at"])
-    return rows.select("event_id", "event_type", "created_at",
+    rows = _shred(raw, r, ["event_id", "event_type", "created_at", *keep])
+    return rows.select("event_id", "event_type", "created_at", *keep,
                        _bronze_route(r).alias("bronze_route"), _reason(r).alias("reason"),
                        r.text(_CUSTOMER_ID.path).alias("customer_id"))
 
 
-def route_events(raw: DataFrame, now: datetime) -> DataFrame:
+def route_events(raw: DataFrame, now: datetime, mark: bool = False) -> DataFrame:
     """Every bronze and quarantine row of ``raw`` from a single pass.
 
     The result has a ``route`` column (``stg_customers``, ``stg_purchases`` or
     ``quarantine``) and the union of the three tables' columns; quarantine
     rows keep the original ``raw_data`` for repair and replay. A document
     whose own type is a bronze type but differs from its envelope type is
-    loaded and also quarantined, so it yields two rows.
+    loaded and also quarantined, so it yields two rows. With ``mark`` bronze
+    rows, too, carry the id of the raw event they come from.
     """
     r = ALL_READER
     rows = _shred(raw, r, _ENVELOPE).withColumn("reason", _reason(r))
@@ -215,7 +217,7 @@ def route_events(raw: DataFrame, now: datetime) -> DataFrame:
         columns.append(expr.alias(name))
     quarantined = route == QUARANTINE
     columns += [
-        F.when(quarantined, F.col("event_id")).alias("envelope_event_id"),
+        F.when(quarantined | F.lit(mark), F.col("event_id")).alias("envelope_event_id"),
         F.when(quarantined, F.col("event_type")).alias("envelope_event_type"),
         F.when(quarantined, F.col("created_at")).alias("envelope_created_at"),
         F.when(quarantined, F.col("reason")).alias("reason"),

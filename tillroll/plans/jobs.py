@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import ntz
-from tillroll.operators import (assign, audit, bronze, classifier, config, customers, events, files, forecast, gold,
-                                reviews, sales, sentiment, status)
-from tillroll.plans import refresh
+from tillroll.operators import (assign, audit, bronze, churn, classifier, config, customers, events, files, forecast, gold,
+                                history, marketing, recommend, reviews, sales, sentiment, status, stock)
+from tillroll.plans import refresh, replay
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
 from tillroll.sources.tables import CONFIG_TABLES, read_config, read_table, spread, table_path
@@ -577,3 +577,68 @@ def weighted_assign(spark: SparkSession, root: str) -> DataFrame:
     people = customer_dimension(spark, root).select("customer_id", months)
     return assign.weighted_assign(people, weights, "month", ["customer_id", "month"], 42, label="category_name") \
         .select("customer_id", "month", "category_name")
+
+
+# Marketing, stock and customer behaviour ----------------------------------------------
+
+BEHAVIOUR_CUTOFF = datetime(2025, 7, 1)
+
+
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for steps that read it more than once."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, revenue, new customers and acquisition cost of each marketing campaign."""
+    touches = _kept(marketing.marketing_touches(raw_events(spark, root)), "touches")
+    return marketing.campaign_attribution(sales_fact(spark, root), touches, read_table(spark, root, "marketing_channels"))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's profile versions with their periods, loaded in two batches."""
+    stored = None
+    for part in _batches(raw_events(spark, root)):
+        stored = _kept(history.merge_instants(stored, bronze.bronze_customers(part, REPORT_CLOCK)), "profile-instants")
+    return history.customer_history(stored)
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Stock per warehouse and product, and for how many days it lasts."""
+    return stock.stock_cover(stock.stock_counts(raw_events(spark, root)), bronze_purchase_rows(spark, root), REPORT_CLOCK)
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Loads repaired events into a new bronze dataset and reports what became of each."""
+    repairs = read_table(spark, root, "event_repairs")
+    quarantined = bronze.quarantine_events(raw_events(spark, root))
+    judged = _kept(replay.judge_repairs(repairs, quarantined), "judged-repairs")
+    replay.apply_repairs(spark, repairs, judged, fresh_folder(spark, "replayed-bronze"), REPORT_CLOCK)
+    return judged
+
+
+def train_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits and saves the churn model; returns every customer's churn probability."""
+    examples = _kept(churn.churn_examples(sales_fact(spark, root), BEHAVIOUR_CUTOFF), "churn-examples")
+    if examples.where("NOT held_out").isEmpty():
+        return examples.select("customer_id", "held_out", "churned", F.lit(0.5).alias("churn_probability"))
+    model = churn.fit_churn(examples)
+    model.write().save(fresh_folder(spark, "churn-model"))
+    return churn.score_churn(model, examples)
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each customer that the customer hasn't bought, learned from all customers' purchases."""
+    sold = sales_fact(spark, root).where((F.col("purchase_timestamp") < ntz(BEHAVIOUR_CUTOFF)) & F.col("product_id").isNotNull())
+    pairs = _kept(sold.select("customer_id", "product_id").distinct(), "bought")
+    customer = recommend.numbered(pairs.select("customer_id").distinct(), "customer_id", "customer",
+                                  fresh_folder(spark, "customer-numbers"))
+    product = recommend.numbered(pairs.select("product_id").distinct(), "product_id", "product",
+                                 fresh_folder(spark, "product-numbers"))
+    bought = _kept(pairs.join(customer, "customer_id").join(product, "product_id").select("customer", "product"), "bought-numbers")
+    if bought.isEmpty():
+        return pairs.select("customer_id", F.lit(1).cast("bigint").alias("position"), "product_id", F.lit(0.0).alias("score"))
+    best = recommend.recommend(recommend.fit_factors(bought), bought)
+    return best.join(customer, "customer").join(product, "product").select("customer_id", "position", "product_id", "score")
