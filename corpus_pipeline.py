@@ -20,8 +20,16 @@ from tillroll.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is more likely one of the labelled ones than not; texts without letters go."""
-    found = identify(docs, train(docs, default_vocabulary()))
+    """Documents with a language among the labelled ones; texts without letters go.
+
+    The score compares the labelled languages with each other, so it is low
+    only for texts that fit several of them equally well. In a corpus without
+    labels there is nothing to compare, and all texts with letters stay.
+    """
+    model = train(docs, default_vocabulary())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(*docs.columns)
 
 
