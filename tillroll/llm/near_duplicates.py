@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,25 @@ class MinHashes:
         return np.array(roots).view(np.int64), (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype("<u2").tobytes()
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The batches in small slices, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _sketch(words: int, trees: int):
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, minhashes = WordHashes(), MinHashes(trees)
-        for batch in batches:
+        for part in _slices(batches):
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
-                shingles = shingle_set(hashes.of(text), words)
-                rows.append((key, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
+            for text in part.column("text"):
+                shingles = shingle_set(hashes.of(text.as_py()), words)
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
                              *(minhashes.of(shingles) if len(shingles) else (None, None))))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "content", "roots", "sketch"])
+            made = [pa.array(values, kind) for values, kind in
+                    zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *made], ["id", "n_shingles", "content", "roots", "sketch"])
 
     return sketch
 
@@ -194,11 +204,11 @@ def _confirm(similarity: int):
 
 
 def _with_sets(words: int):
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            shingles = [shingle_set(hashes.of(text), words).tobytes() for text in batch["text"]]
-            yield batch.drop(columns="text").assign(shingles=shingles)
+        for part in _slices(batches):
+            shingles = [shingle_set(hashes.of(text.as_py()), words).tobytes() for text in part.column("text")]
+            yield part.drop_columns(["text"]).append_column("shingles", pa.array(shingles, pa.binary()))
 
     return sets
 
@@ -226,8 +236,8 @@ def _exact_links(texts: DataFrame, groups: DataFrame, words: int, similarity: in
     folder, judged = fresh_folder(spark, "near-sets"), fresh_folder(spark, "near-judged")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     maybe = likely_members(groups, "id")
-    texts.where(maybe("id")).join(groups.join(sizes, "component"), "id") \
-        .mapInPandas(_with_sets(words), "id bigint, component bigint, n bigint, shingles binary").write.parquet(folder)
+    texts.where(maybe("id")).join(groups.join(sizes, "component"), "id").select("id", "component", "n", "text") \
+        .mapInArrow(_with_sets(words), "id bigint, component bigint, n bigint, shingles binary").write.parquet(folder)
     sets = spark.read.parquet(folder)
     large = sets.where(F.col("n") > block)
     leaders = large.where("id = component").select("component", F.col("shingles").alias("leader"))
@@ -277,7 +287,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     sketched, distinct = fresh_folder(spark, "near-sketches"), fresh_folder(spark, "near-distinct")
-    texts.where("id IS NOT NULL").mapInPandas(_sketch(words, trees), SKETCHED).write.parquet(sketched)
+    texts.where("id IS NOT NULL").mapInArrow(_sketch(words, trees), SKETCHED).write.parquet(sketched)
     rows = spark.read.parquet(sketched)
     rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("id").alias("id"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")) \

@@ -10,16 +10,18 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, kept for words that come again; dropped all at once when they are many."""
+    """64-bit hashes of words, kept for short words that come again; dropped all at once when they are many."""
 
-    def __init__(self, keep: int = 400_000):
+    def __init__(self, keep: int = 100_000):
         super().__init__()
         self.keep = keep
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > self.keep:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 32:
+            if len(self) > self.keep:
+                self.clear()
+            self[word] = found
         return found
 
     def of(self, text: bytes) -> np.ndarray:
