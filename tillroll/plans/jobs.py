@@ -14,14 +14,15 @@ give the same rows; pass another ``now`` to the operators for live runs.
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import ntz
-from tillroll.operators import (assign, audit, bronze, churn, classifier, config, customers, events, files, forecast, gold,
-                                history, marketing, recommend, reviews, sales, sentiment, status, stock)
+from tillroll.operators import (affinity, assign, audit, bronze, churn, classifier, config, customers, elasticity, events, files,
+                                forecast, gold, history, lifetime, marketing, recommend, reviews, sales, sentiment, status, stock)
 from tillroll.plans import refresh, replay
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
@@ -642,3 +643,22 @@ def recommend_products(spark: SparkSession, root: str) -> DataFrame:
         return pairs.select("customer_id", F.lit(1).cast("bigint").alias("position"), "product_id", F.lit(0.0).alias("score"))
     best = recommend.recommend(recommend.fit_factors(bought), bought)
     return best.join(customer, "customer").join(product, "product").select("customer_id", "position", "product_id", "score")
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How units sold respond to the price paid, per product category."""
+    return elasticity.price_elasticity(_kept(elasticity.panel_months(sales_fact(spark, root)), "panel-months"))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the same customers buy, as rules with confidence and lift."""
+    return affinity.product_affinity(_kept(sales_fact(spark, root).select("customer_id", "product_id"), "baskets"))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Fits and saves the purchase model; returns each customer's outlook for the next 180 days."""
+    histories = _kept(lifetime.purchase_histories(sales_fact(spark, root), BEHAVIOUR_CUTOFF.date()), "purchase-histories")
+    model = lifetime.fit_purchases(histories)
+    spark.createDataFrame([astuple(model)], "rate double, scale double, stop double, stay double") \
+        .write.parquet(fresh_folder(spark, "purchase-model"))
+    return lifetime.predict_value(histories, model)
