@@ -151,23 +151,24 @@ class TextScores:
 def _count_words(languages: list[str], flush: int = 400_000):
     place = {lang: i for i, lang in enumerate(languages)}
 
-    def counted(counts: list[Counter]) -> pd.DataFrame:
-        rows: Counter = Counter()
-        for lang, counter in enumerate(counts):
-            for chunk, n in counter.items():
+    def counted(counts: list[Counter]) -> Iterator[pd.DataFrame]:
+        for lang, chunks in enumerate(counts):
+            words: Counter = Counter()
+            for chunk, n in chunks.items():
                 if word := NOT_LETTERS.sub("", chunk):
-                    rows[word, lang] += n
-        return pd.DataFrame({"word": pd.Series([w for w, _ in rows], dtype=object), "lang": [k for _, k in rows], "n": list(rows.values())})
+                    words[word] += n
+            chunks.clear()
+            if words:
+                yield pd.DataFrame({"word": pd.Series(list(words), dtype=object), "lang": lang, "n": list(words.values())})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = [Counter() for _ in languages]
+        counts: list[Counter] = [Counter() for _ in languages]
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 counts[place[lang]].update(text.lower().split())
                 if sum(map(len, counts)) > flush:
-                    yield counted(counts)
-                    counts = [Counter() for _ in languages]
-        yield counted(counts)
+                    yield from counted(counts)
+        yield from counted(counts)
 
     return count
 
