@@ -97,3 +97,15 @@ def test_category_forecast_covers_every_category(spark, data_root):
         per[r.product_category] = per.get(r.product_category, 0) + 1
         assert math.isfinite(r.predicted_revenue) and r.lower_bound <= r.predicted_revenue <= r.upper_bound
     assert set(per) == cats and set(per.values()) == {90}
+
+
+def test_segments_are_predicted_for_labelled_customers_from_one_parse(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    found = jobs.predict_segments(spark, root)
+    assert "raw_events" not in " ".join(found.inputFiles())
+    features = {r["customer_id"]: r for r in jobs.customer_features(spark, root).collect()}
+    rows = found.collect()
+    assert rows and len({r["customer_id"] for r in rows}) == len(rows)
+    assert all(features[r["customer_id"]]["customer_segment"] == r["actual_segment"] for r in rows)
+    assert all(0 <= r["confidence"] <= 1 for r in rows)
+    assert "raw_events" not in " ".join(jobs.trailing_history(spark, root).inputFiles())

@@ -105,11 +105,10 @@ def classifier_summary(scored: DataFrame) -> DataFrame:
         (F.max("support") / F.nullif(n, F.lit(0))).alias("baseline_accuracy"), *means)
 
 
-def predict_segments(model: PipelineModel, features: DataFrame, dim: DataFrame) -> DataFrame:
-    """Predicted segment and confidence (3 places) joined to the true segment."""
-    scored = score(model, features, decimals=3).select("customer_id", "predicted_segment", "confidence")
-    truth = dim.select("customer_id", F.col("customer_segment").alias("actual_segment"))
-    return scored.join(truth, "customer_id", "inner")
+def predict_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Predicted segment and confidence (3 places) beside the true segment."""
+    return score(model, features, decimals=3).select(
+        "customer_id", "predicted_segment", "confidence", F.col("customer_segment").alias("actual_segment"))
 
 
 def prediction_accuracy(scored: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
     """
     deliveries = (F.sum("delivery_count") if "delivery_count" in raw.columns
                   else F.count(F.lit(1)))
-    # One shuffle by event id serves both the grouping and the per-id count;
-    # repeated deliveries are few, so little is lost by not combining first.
-    distinct = raw.repartition("event_id").groupBy(*EVENT_KEY).agg(
+    # Deliveries are combined inside tasks first, so an id that very many rows
+    # share costs one row per version and task.
+    distinct = raw.groupBy(*EVENT_KEY).agg(
         F.min("created_at").alias("created_at"),
         deliveries.cast("bigint").alias("delivery_count"))
     versions = F.count(F.lit(1)).over(Window.partitionBy("event_id"))
@@ -37,12 +37,12 @@ def event_id_collisions(raw: DataFrame) -> DataFrame:
     """Event ids carried by two or more different events.
 
     Versions are told apart by a SHA-256 digest of the payload text, taken
-    before the shuffle so no payload text moves; rows are shuffled once, by
-    event id, and both groupings run inside that layout.
+    before the shuffle so no payload text moves; deliveries of a version are
+    combined inside tasks before that.
     """
     slim = raw.select("event_id", "event_type", "timestamp", "created_at",
                       F.sha2("raw_data", 256).alias("_digest"))
-    per_version = slim.repartition("event_id").groupBy("event_id", "event_type", "timestamp", "_digest").agg(
+    per_version = slim.groupBy("event_id", "event_type", "timestamp", "_digest").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"))

@@ -172,9 +172,9 @@ def product_top_sellers(fct: DataFrame, k: int = 10) -> DataFrame:
 def calendar_factors(fct: DataFrame, categories: DataFrame) -> DataFrame:
     """Season class and price factor of the sale's category and month, plus
     weekday and growth factors of its date."""
-    peaks = F.broadcast(categories.select(
+    peaks = categories.select(
         F.col("category_name").alias("_category"),
-        calendar.peak_months(F.col("seasonal_peak_months")).alias("_peaks")))
+        calendar.peak_months(F.col("seasonal_peak_months")).alias("_peaks"))
     joined = fct.join(peaks, fct.product_category == peaks._category, "left")
     season = calendar.season_class(F.month("purchase_date"), F.col("_peaks"))
     return joined.select(
@@ -191,9 +191,9 @@ def monthly_segment_category_revenue(fct: DataFrame, categories: DataFrame) -> D
                   .groupBy(F.trunc("purchase_date", "month").alias("month"),
                            "customer_segment", "product_category")
                   .agg(_count().alias("transactions"), F.sum("final_total").alias("revenue")))
-    peaks = F.broadcast(categories.select(
+    peaks = categories.select(
         F.col("category_name").alias("_category"),
-        calendar.peak_months(F.col("seasonal_peak_months")).alias("_peaks")))
+        calendar.peak_months(F.col("seasonal_peak_months")).alias("_peaks"))
     joined = monthly.join(peaks, monthly.product_category == peaks._category, "left")
     return joined.select("month", "customer_segment", "product_category", "transactions", "revenue",
                          calendar.season_class(F.month("month"), F.col("_peaks")).alias("season_class"))
@@ -218,7 +218,7 @@ def warehouse_daily_load(purchases: DataFrame, warehouses: DataFrame) -> DataFra
                       .groupBy(F.to_date("purchase_timestamp").alias("ship_date"), "warehouse_id")
                       .agg(F.sum("quantity").alias("units"),
                            F.count_distinct("order_id").alias("orders")))
-    caps = F.broadcast(warehouses.select(F.col("warehouse_id").alias("_wh"), "capacity"))
+    caps = warehouses.select(F.col("warehouse_id").alias("_wh"), "capacity")
     joined = daily.join(caps, daily.warehouse_id == caps._wh, "left")
     return joined.select("ship_date", "warehouse_id", "units", "orders", "capacity",
                          (F.col("units") / F.col("capacity")).alias("utilisation"))

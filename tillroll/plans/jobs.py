@@ -58,6 +58,13 @@ def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return gold.refresh_dim(bronze_customer_rows(spark, root), None, REPORT_CLOCK)
 
 
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for steps that read it more than once."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 # Sales reports -------------------------------------------------------------
 
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +102,8 @@ def customer_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_customer_stats(spark: SparkSession, root: str) -> DataFrame:
-    return sales.running_customer_stats(sales_fact(spark, root))
+    fct = sales_fact(spark, root).select("event_id", "customer_id", "purchase_timestamp", "final_total")
+    return sales.running_customer_stats(_kept(fct, "customer-sales"))
 
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +426,7 @@ def reprice_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_history(spark: SparkSession, root: str) -> DataFrame:
-    return sales.trailing_history(sales.daily_sales(sales_fact(spark, root)), days=1000)
+    return sales.trailing_history(_kept(sales.daily_sales(sales_fact(spark, root)), "daily-sales"), days=1000)
 
 
 # Files ----------------------------------------------------------------------
@@ -466,7 +474,7 @@ def forecast_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _segment_model(spark: SparkSession, root: str):
-    features = customers.customer_features(customer_dimension(spark, root))
+    features = _kept(customers.customer_features(customer_dimension(spark, root)), "customer-features")
     train, holdout = classifier.split_holdout(features, 0.2, seed=42)
     return classifier.train_classifier(train, seed=42), features, holdout
 
@@ -494,7 +502,7 @@ def classifier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_segments(spark: SparkSession, root: str) -> DataFrame:
     model, features, _ = _segment_model(spark, root)
-    return classifier.predict_segments(model, features, customer_dimension(spark, root))
+    return classifier.predict_segments(model, features)
 
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -585,13 +593,6 @@ def weighted_assign(spark: SparkSession, root: str) -> DataFrame:
 BEHAVIOUR_CUTOFF = datetime(2025, 7, 1)
 
 
-def _kept(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder and read back, for steps that read it more than once."""
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Sales, revenue, new customers and acquisition cost of each marketing campaign."""
     touches = _kept(marketing.marketing_touches(raw_events(spark, root)), "touches")
