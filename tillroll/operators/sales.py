@@ -2,8 +2,8 @@
 
 All grouping is hash aggregation with map-side partial aggregation, so a
 customer or day holding a large share of the rows is combined inside each
-task before anything is shuffled. Small configuration tables are joined by
-broadcast; they have a fixed size that does not grow with the data.
+task before anything is shuffled. Configuration tables are small, so Spark
+broadcasts them by their measured size.
 """
 
 from __future__ import annotations
