@@ -23,6 +23,24 @@ def test_container_without_semantic_tags_and_its_siblings():
         "Title", *[f"Part {i}, some words, and more words here." for i in range(4)], "End."]
 
 
+def test_sections_named_like_parts_of_the_page_stay():
+    html = f"""<body>{NOISE}<article><h1>Study</h1><p>It began, as ever, with words.</p>
+      <section id="related-work"><h2 id="related">Related work</h2><p>Others did this, and that.</p></section>
+      <section id="discussion"><h2>Discussion</h2><p>We saw <math><mi>x</mi></math>, <span aria-hidden="true">plainly</span>.</p></section>
+      <div class="related"><h3>Related</h3><ul><li><a href=1>One more, with commas</a><li><a href=2>Two more</a></ul></div>
+      <ul><li><a href=3>Third story, and more</a></ul><div class="notice">Prices may change, at any time.</div></article>{END}</body>"""
+    assert main_text(html).split("\n\n") == [
+        "Study", "It began, as ever, with words.", "Related work", "Others did this, and that.", "Discussion", "We saw x, plainly."]
+
+
+def test_points_choose_the_container():
+    short = "".join(f"<div><div><p>Box {i}.</p></div></div>" for i in range(20))
+    long = "".join(f"<p>Paragraph {i}, which is long, has commas, and goes on for a while, as articles do.</p>" for i in range(9))
+    assert main_text(f"<body>{short}<div>{long}</div>{short}</body>").count("Paragraph") == 9
+    assert "Box" not in main_text(f"<body>{short}<div>{long}</div>{short}</body>")
+    assert main_text(f"<body><article><p>Teaser.</p></article><article>{long}</article></body>").startswith("Paragraph 0")
+
+
 def test_short_text_and_broken_markup():
     assert main_text("<article><p><b>It.<br></article>") == "It."
     assert main_text("plain text") == "plain text"

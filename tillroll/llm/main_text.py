@@ -4,7 +4,12 @@ Menus, forms, adverts and the like are cut out by tag, role and class. Every
 remaining block of text then earns points for its length and commas and passes
 them to the containers around it, in full to the nearest and less to each
 further one; a container's points are discounted by the share of its text that
-is links. The best container, and the siblings that continue it, are the article.
+is links. The best container, and the siblings that continue it, are the article,
+without the lists and containers in it that are nearly all links.
+
+Headings are never cut out by class or id, which often repeat their words. Some
+words name both parts of an article and parts of the page around it, such as
+"discussion"; an element so named stays if it has a heading and is mostly text.
 """
 
 from __future__ import annotations
@@ -28,16 +33,21 @@ BLOCKS = CONTAINERS | frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is never part of an article.
 DROPPED = frozenset(
-    "aside button canvas datalist dialog fieldset footer form head iframe input label math menu nav noscript object option "
+    "annotation aside button canvas datalist dialog fieldset footer form head iframe input label menu nav noscript object option "
     "script select style svg template textarea title".split())
 #: The same, told by an element's role.
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: And by a word of its class or id.
 MARKS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments consent cookie "
-    "cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
-    "notification overlay pager pagination popup promo promotion recommended related replies reply respond share sharing "
-    "sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split())
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs byline comment comments cookie cookies disqus "
+    "footer gdpr masthead modal nav navbar newsletter pager pagination popup promo respond sidebar signup skip sponsored "
+    "subscribe toolbar widget".split())
+#: Words that name parts of articles as well.
+UNSURE = frozenset(
+    "banner consent disclaimer discussion menu navigation notice notices notification overlay promotion recommended related "
+    "replies reply share sharing social sponsor tags".split())
+#: Lists and containers of links: the share of their text that is links.
+ALL_LINKS = 0.8
 #: Start tags that end an open element of the first name, unless one of the others is open inside.
 ENDED_BY = {"p": (BLOCKS, ()), "li": ({"li"}, ("ul", "ol")), "dt": ({"dt", "dd"}, ("dl",)), "dd": ({"dt", "dd"}, ("dl",)),
             "tr": ({"tr", "tbody", "tfoot"}, ("table",)), "td": ({"td", "th", "tr", "tbody", "tfoot"}, ("table",)),
@@ -50,7 +60,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.marked = ["html"], [0], [False]
+        self.tags, self.parents, self.marked, self.unsure = ["html"], [0], [False], [False]
         self.dropped = [False]
         self.open = [0]
         self.pieces: list[tuple[int, int, str]] = []
@@ -67,10 +77,10 @@ class PageTree(HTMLParser):
         self._end_implied(tag)
         known = dict(attrs)
         names = {word.lower() for word in WORDS.findall(f"{known.get('class') or ''} {known.get('id') or ''}")}
-        hidden = "hidden" in known or known.get("aria-hidden") == "true" or \
-            "display:none" in (known.get("style") or "").replace(" ", "").lower()
-        self.marked.append(tag not in ("html", "body", "main") and
-                           (bool(names & MARKS) or (known.get("role") or "").lower() in ROLES))
+        hidden = "hidden" in known or "display:none" in (known.get("style") or "").replace(" ", "").lower()
+        named = tag not in HEADINGS and tag not in ("html", "body", "main")
+        self.marked.append(named and (bool(names & MARKS) or (known.get("role") or "").lower() in ROLES))
+        self.unsure.append(named and bool(names & UNSURE))
         self.dropped.append(tag in DROPPED or hidden)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
@@ -102,22 +112,40 @@ class PageTree(HTMLParser):
         self.pieces.append((self.open[-1], self.block, data))
 
 
-def _kept_elements(page: PageTree) -> list[bool]:
+def _link_shares(page: PageTree, link: list[bool]) -> list[float]:
+    """The share of each element's text that is links."""
+    n = len(page.tags)
+    chars, linked = [0] * n, [0] * n
+    for element, _, text in page.pieces:
+        if not page.dropped[element]:
+            size = len(text.strip())
+            chars[element] += size
+            linked[element] += size if link[element] else 0
+    for i in range(n - 1, 0, -1):
+        chars[page.parents[i]] += chars[i]
+        linked[page.parents[i]] += linked[i]
+    return [b / a if a else 0.0 for a, b in zip(chars, linked)]
+
+
+def _kept_elements(page: PageTree, density: list[float]) -> list[bool]:
     """Which elements may hold article text: none that is dropped, marked or inside such a one.
 
     A marked element around the page's title or main part says something about the layout, and stays.
     """
     n = len(page.tags)
     layout = [tag in ("h1", "main") for tag in page.tags]
+    headed = [tag in HEADINGS for tag in page.tags]
     for i in range(n - 1, 0, -1):
         layout[page.parents[i]] |= layout[i]
+        headed[page.parents[i]] |= headed[i]
+    marked = [page.marked[i] or page.unsure[i] and not (headed[i] and density[i] < 0.3) for i in range(n)]
     kept, header = [True] * n, [False] * n
     inside = [False] * n
     for i in range(1, n):
         up, tag = page.parents[i], page.tags[i]
         inside[i] = inside[up] or tag in ("article", "main")
         header[i] = header[up] or tag == "header"
-        kept[i] = kept[up] and not page.dropped[i] and (layout[i] or not page.marked[i])
+        kept[i] = kept[up] and not page.dropped[i] and (layout[i] or not marked[i])
     in_heading = [False] * n
     for i in range(1, n):
         in_heading[i] = in_heading[page.parents[i]] or page.tags[i] in HEADINGS
@@ -128,26 +156,22 @@ def main_text(html: str) -> str:
     """The article of a page: its blocks in order, joined by blank lines; empty if there is none."""
     page = PageTree(html)
     n, parents, tags = len(page.tags), page.parents, page.tags
-    kept = _kept_elements(page)
     link, container = [False] * n, [0] * n
     for i in range(1, n):
         link[i] = link[parents[i]] or tags[i] == "a"
         container[i] = i if tags[i] in CONTAINERS else container[parents[i]]
-    blocks: dict[int, list] = {}
+    density = _link_shares(page, link)
+    kept = _kept_elements(page, density)
+    blocks: dict[int, tuple[int, list[str]]] = {}
     for element, block, text in page.pieces:
         if kept[element]:
-            found = blocks.setdefault(block, [element, [], 0])
-            found[1].append(text)
-            found[2] += len(text) if link[element] else 0
-    points, chars, linked = [0.0] * n, [0] * n, [0] * n
-    texts = []
-    for element, parts, links in blocks.values():
+            blocks.setdefault(block, (element, []))[1].append(text)
+    points, texts = [0.0] * n, []
+    for element, parts in blocks.values():
         text = " ".join("".join(parts).split())
         if not text:
             continue
         texts.append((element, text))
-        chars[element] += len(text)
-        linked[element] += min(links, len(text))
         earned, at, level = 1 + text.count(",") + min(len(text) / 100, 3), container[element], 1
         while True:
             points[at] += earned / level
@@ -156,10 +180,6 @@ def main_text(html: str) -> str:
             at, level = container[parents[at]], level + 1
     if not texts:
         return ""
-    for i in range(n - 1, 0, -1):
-        chars[parents[i]] += chars[i]
-        linked[parents[i]] += linked[i]
-    density = [b / a if a else 0.0 for a, b in zip(chars, linked)]
     scores = [p * (1 - d) for p, d in zip(points, density)]
     best = max(range(n), key=lambda i: (scores[i], -i))
     chosen = [False] * n
@@ -174,8 +194,13 @@ def main_text(html: str) -> str:
             if parents[i] == parents[best]:
                 chosen[i] = i == best or density[i] < 0.3 and (
                     loose or scores[i] >= 0.2 * scores[best] or tags[i] not in CONTAINERS)
+    around = [False] * n
+    at = best
+    while at:
+        around[at], at = True, parents[at]
     for i in range(1, n):
-        chosen[i] = chosen[i] or chosen[parents[i]]
+        links = density[i] > ALL_LINKS and not around[i] and (tags[i] in CONTAINERS or tags[i] in ("ul", "ol"))
+        chosen[i] = (chosen[i] or chosen[parents[i]]) and not links
     return "\n\n".join(text for element, text in texts if chosen[element])
 
 
