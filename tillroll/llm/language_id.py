@@ -16,13 +16,13 @@ pieces by languages, whose size the vocabulary fixes, reaches the driver.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +33,8 @@ from tillroll.sources.tables import read_table
 
 UNDETERMINED = "und"
 WORD_START = "▁"
-LONGEST_PIECE = 8
-SEGMENT = 24
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: All but letters and the marks that belong to them.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+|(?<![\p{L}\p{M}])\p{M}+")
 NO_PIECE, UNKNOWN = 0, 1
 FLOOR = 1e-8
 
@@ -48,64 +47,99 @@ def read_pieces(path: str) -> list[str]:
     found = {}
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).lower()
-        if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)) and len(piece) <= LONGEST_PIECE:
+        if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)):
             found[piece] = None
     return list(found)
 
 
+def letters_of(chunk: str) -> str:
+    return chunk if chunk.isalpha() else NOT_LETTERS.sub("", chunk)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """All pieces found in some words, ordered by where they start.
+
+    A cell is a place in a word: the cells of the first places of all words
+    come first, then those of the second places, and so on. ``begins[i]`` is
+    the first piece that starts at place ``i``.
+    """
+
+    words: int
+    longest: int
+    begins: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    row: np.ndarray
+
+
 class Lattice:
     """Finds the pieces inside words and sums over their segmentations."""
 
+    RESCALED_EVERY = 16
+
     def __init__(self, pieces: list[str]):
         self.rows: dict[str, int] = {}
+        self.longest_piece = max(map(len, pieces), default=1)
         for piece in pieces:
             for end in range(1, len(piece)):
                 self.rows.setdefault(piece[:end], NO_PIECE)
         self.rows.update((piece, i + 2) for i, piece in enumerate(pieces))
-        self.size = len(pieces) + 2
 
-    def cut(self, words: list[str]) -> np.ndarray:
-        """``[length - 1, start, word]`` -> row of the piece there; a character in no piece is the unknown one."""
-        longest = max(map(len, words))
-        get, at, value = self.rows.get, [], []
-        n = len(words)
+    def cut(self, words: list[str]) -> Cuts:
+        """The pieces in each word; a character that is no piece is the unknown one."""
+        get, n, reach = self.rows.get, len(words), self.longest_piece
+        at, rows = [], []
         for k, word in enumerate(words):
             size = len(word)
             for start in range(size):
                 row = get(word[start])
-                at.append(start * n + k)
-                value.append(row or UNKNOWN)
+                cell = (start * n + k) * (reach + 1)
+                at.append(cell + 1)
+                rows.append(row or UNKNOWN)
                 if row is None:
                     continue
-                for end in range(start + 2, min(start + LONGEST_PIECE, size) + 1):
+                for end in range(start + 2, min(start + reach, size) + 1):
                     row = get(word[start:end])
                     if row is None:
                         break
                     if row:
-                        at.append(((end - start - 1) * longest + start) * n + k)
-                        value.append(row)
-        ids = np.zeros(LONGEST_PIECE * longest * n, np.int32)
-        ids[at] = value
-        return ids.reshape(LONGEST_PIECE, longest, n)
-
-    def forward(self, ids: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """``[position, word, ...]`` -> probability of the word up to there, over all segmentations."""
-        _, longest, n = ids.shape
-        total = np.zeros((longest + 1, n, *chance.shape[1:]))
-        total[0] = 1
-        for start in range(longest):
-            for size in range(min(LONGEST_PIECE, longest - start)):
-                if ids[size, start].any():
-                    total[start + size + 1] += total[start] * chance[ids[size, start]]
-        return total
-
-
-def _segments(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The words with the word-start mark, very long ones in several parts, and each part's word; by length."""
-    parts = [((WORD_START + word)[i:i + SEGMENT], k) for k, word in enumerate(words)
-             for i in range(0, len(word) + 1, SEGMENT)]
-    parts.sort(key=lambda part: len(part[0]))
-    return [part for part, _ in parts], np.array([k for _, k in parts], np.int64)
+                        at.append(cell + end - start)
+                        rows.append(row)
+        at, rows = np.array(at, np.int64), np.array(rows, np.int64)
+        order = np.argsort(at)
+        start, size = np.divmod(at[order], reach + 1)
+        longest = max(map(len, words))
+        return Cuts(n, longest, np.searchsorted(start, np.arange(longest + 1) * n), start, start + size * n, rows[order])
+
+    def log_sums(self, words: list[str], chance: np.ndarray) -> np.ndarray:
+        """``[word, language]`` -> log-probability of the whole word, over all segmentations."""
+        cuts = self.cut(words)
+        n, many = cuts.words, chance.shape[1]
+        total, scale = np.zeros(((cuts.longest + 1) * n, many)), np.zeros((n, many))
+        total[:n] = 1
+        for place in range(cuts.longest):
+            if place and place % self.RESCALED_EVERY == 0:
+                ahead = total[place * n:(place + self.longest_piece) * n].reshape(-1, n, many)
+                most = ahead.max(axis=0)
+                most[most == 0] = 1
+                ahead /= most
+                scale += np.log(most)
+            here = slice(cuts.begins[place], cuts.begins[place + 1])
+            total[cuts.end[here]] += total[cuts.start[here]] * chance[cuts.row[here]]
+        ends = np.array(list(map(len, words))) * n + np.arange(n)
+        return np.log(total[ends]) + scale
+
+
+def _groups(words: list[str], cells: int = 60_000) -> Iterator[slice]:
+    """Neighbours among words sorted by length, few enough that their places fit into ``cells``; a longer word is alone."""
+    first = 0
+    for i, word in enumerate(words):
+        if i > first and (len(word) + 1) * (i - first + 1) > cells:
+            yield slice(first, i)
+            first = i
+    if words:
+        yield slice(first, len(words))
 
 
 @dataclass(frozen=True)
@@ -120,23 +154,21 @@ class LanguageModel:
 class TextScores:
     """Log-probabilities of texts in each language; the last column counts letters."""
 
-    def __init__(self, model: LanguageModel, at_once: int = 4_000):
-        self.lattice, self.chance, self.at_once = Lattice(model.pieces), model.chance, at_once
+    def __init__(self, model: LanguageModel):
+        self.lattice, self.chance = Lattice(model.pieces), model.chance
         self.table = WordTable(self._rows, len(model.languages) + 1)
 
     def words(self, words: list[str]) -> np.ndarray:
         """``[word, language]``: each word's log-probability."""
-        parts, owner = _segments(words)
+        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        marked = [WORD_START + words[k] for k in order]
         out = np.zeros((len(words), self.chance.shape[1]))
-        for i in range(0, len(parts), self.at_once):
-            some = parts[i:i + self.at_once]
-            total = self.lattice.forward(self.lattice.cut(some), self.chance)
-            ends = total[[len(part) for part in some], np.arange(len(some))]
-            np.add.at(out, owner[i:i + self.at_once], np.log(ends))
+        for some in _groups(marked):
+            out[order[some]] = self.lattice.log_sums(marked[some], self.chance)
         return out
 
     def _rows(self, chunks: list[str]) -> np.ndarray:
-        letters = [NOT_LETTERS.sub("", chunk) for chunk in chunks]
+        letters = list(map(letters_of, chunks))
         distinct = {word: i for i, word in enumerate(dict.fromkeys(filter(None, letters)))}
         rows = np.zeros((len(distinct) + 1, self.table.width))
         if distinct:
@@ -155,7 +187,7 @@ def _count_words(languages: list[str], flush: int = 400_000):
         for lang, chunks in enumerate(counts):
             words: Counter = Counter()
             for chunk, n in chunks.items():
-                if word := NOT_LETTERS.sub("", chunk):
+                if word := letters_of(chunk):
                     words[word] += n
             chunks.clear()
             if words:
@@ -173,34 +205,38 @@ def _count_words(languages: list[str], flush: int = 400_000):
     return count
 
 
-def _expected(pieces: list[str], chance: np.ndarray, at_once: int = 4_000):
-    """Spreads word counts over pieces in proportion to the segmentations that use them."""
+def _expected(pieces: list[str], chance: np.ndarray, part: int = 32):
+    """Spreads word counts over pieces in proportion to the segmentations that use them.
+
+    Words of more than ``part`` characters are counted in parts of that length.
+    """
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice, many = Lattice(pieces), chance.shape[1]
         total = np.zeros(chance.size)
         for batch in batches:
-            parts, owner = _segments(list(batch["word"]))
-            langs, counts = batch["lang"].to_numpy()[owner], batch["n"].to_numpy()[owner]
-            for i in range(0, len(parts), at_once):
-                some, lang, n = parts[i:i + at_once], langs[i:i + at_once], counts[i:i + at_once]
-                ids, each = lattice.cut(some), np.arange(len(some))
-                flat = ids * many + lang
+            parts = [((WORD_START + word)[i:i + part], lang, n) for word, lang, n in
+                     zip(batch["word"], batch["lang"], batch["n"]) for i in range(0, len(word) + 1, part)]
+            parts.sort(key=lambda x: len(x[0]))
+            words = [word for word, _, _ in parts]
+            langs, counts = (np.array([x[i] for x in parts], np.int64) for i in (1, 2))
+            for some in _groups(words):
+                cuts = lattice.cut(words[some])
+                n = cuts.words
+                flat = cuts.row * many + langs[some][cuts.start % n]
                 here = chance.reshape(-1)[flat]
-                longest = ids.shape[1]
-                before = np.zeros((longest + 1, len(some)))
-                after = np.zeros((longest + 1, len(some)))
-                before[0], after[[len(part) for part in some], each] = 1, 1
-                for start in range(longest):
-                    for size in range(min(LONGEST_PIECE, longest - start)):
-                        before[start + size + 1] += before[start] * here[size, start]
-                for start in reversed(range(longest)):
-                    for size in range(min(LONGEST_PIECE, longest - start)):
-                        after[start] += after[start + size + 1] * here[size, start]
-                weight = n / after[0]
-                for size in range(min(LONGEST_PIECE, longest)):
-                    used = before[:longest - size] * here[size, :longest - size] * after[size + 1:] * weight
-                    total += np.bincount(flat[size, :longest - size].ravel(), used.ravel(), total.size)
+                before, after = np.zeros((cuts.longest + 1) * n), np.zeros((cuts.longest + 1) * n)
+                before[:n] = 1
+                after[np.array(list(map(len, words[some]))) * n + np.arange(n)] = 1
+                steps = [slice(*cuts.begins[i:i + 2]) for i in range(cuts.longest)]
+                for at in steps:
+                    before[cuts.end[at]] += before[cuts.start[at]] * here[at]
+                for place in reversed(range(cuts.longest)):
+                    at = steps[place]
+                    after[place * n:(place + 1) * n] += np.bincount(
+                        cuts.start[at] - place * n, after[cuts.end[at]] * here[at], n)
+                weight = counts[some] / after[:n]
+                total += np.bincount(flat, before[cuts.start] * here * after[cuts.end] * weight[cuts.start % n], total.size)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"at": at, "expected": total[at]})
 
