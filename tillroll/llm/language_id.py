@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import fold_of, replace_columns
+from tillroll.llm.columns import even_shares, fold_of, replace_columns
 from tillroll.llm.word_table import WordTable
 from tillroll.session import fresh_folder, ship_package
 from tillroll.sources.tables import read_table
@@ -243,18 +243,6 @@ def _expected(pieces: list[str], chance: np.ndarray, part: int = 32):
     return expect
 
 
-def _shares(counts: dict[str, int], total: int, least: int = 20) -> dict[str, float]:
-    """The share of each language's rows to sample: as many of each language, and all rows of those that have fewer.
-
-    The sample has about ``total`` rows, or ``least`` of each language if those are more.
-    """
-    left, each = float(total), float(least)
-    for i, n in enumerate(sorted(counts.values())):
-        each = max(least, left / (len(counts) - i))
-        left -= min(n, each)
-    return {lang: min(1.0, each / n) for lang, n in counts.items()}
-
-
 def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang", max_docs: int = 50_000,
           rounds: int = 3) -> LanguageModel:
     """Learns piece probabilities from the labelled rows of ``docs``.
@@ -273,7 +261,7 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces) + 2, 0)))
     many = sum(known.values()) > max_docs
-    sample = labelled.sampleBy("lang", _shares(known, max_docs), seed=11) if many else labelled
+    sample = labelled.sampleBy("lang", even_shares(known, max_docs), seed=11) if many else labelled
     folder = fresh_folder(spark, "language-words")
     (sample.mapInPandas(_count_words(languages), "word string, lang int, n bigint")
         .groupBy("word", "lang").agg(F.sum("n").alias("n")).write.parquet(folder))

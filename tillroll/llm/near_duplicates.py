@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import small_batches
 from tillroll.llm.components import LINK, components, contract
 from tillroll.llm.membership import likely_members
 from tillroll.llm.shingles import WordHashes, mix, shingle_set
@@ -287,14 +288,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     sketched, distinct = fresh_folder(spark, "near-sketches"), fresh_folder(spark, "near-distinct")
-    texts.where("id IS NOT NULL").mapInArrow(_sketch(words, trees), SKETCHED).write.parquet(sketched)
+    with small_batches(spark):
+        texts.where("id IS NOT NULL").mapInArrow(_sketch(words, trees), SKETCHED).write.parquet(sketched)
     rows = spark.read.parquet(sketched)
     rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("id").alias("id"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")) \
         .write.parquet(distinct)
     sets = spark.read.parquet(distinct)
     proposed = _propose(sets.select("id", "roots", "sketch"), similarity / 100, small, depth)
-    ties = components(_exact_links(texts, components(proposed), words, similarity, block))
+    with small_batches(spark):
+        ties = components(_exact_links(texts, components(proposed), words, similarity, block))
     placed = sets.select("content", "id").join(ties, "id", "left") \
         .select("content", F.coalesce("component", "id").alias("component"))
     judged = rows.select("id", "n_shingles", "content").join(placed, "content", "left").select(
