@@ -136,6 +136,14 @@ def bronze_purchases(raw: DataFrame, now: datetime) -> DataFrame:
                 .select(*_stamped(r, PURCHASE_FIELDS, now)))
 
 
+def purchase_documents(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """Loadable ``purchase`` documents as delivered: ``raw_data``, ``created_at`` and the named bronze columns."""
+    r = PURCHASE_READER
+    rows = _shred(raw, r, ["raw_data", "created_at"])
+    return rows.where((r.text(_TYPE.path) == PURCHASE_TYPE) & _purchase_loadable(r)) \
+        .select("raw_data", "created_at", *[r.value(f).alias(f.name) for f in PURCHASE_FIELDS if f.name in fields])
+
+
 def _reason(r: PathReader) -> Column:
     env = F.col("event_type")
     routed = env.isin(PROFILE_TYPE, PURCHASE_TYPE)

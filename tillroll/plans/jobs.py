@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import ntz
-from tillroll.operators import (affinity, assign, audit, bronze, churn, classifier, config, customers, elasticity, events, files,
-                                forecast, gold, history, lifetime, marketing, recommend, reviews, sales, sentiment, status, stock)
+from tillroll.operators import (affinity, assign, audit, bronze, churn, classifier, closing, clusters, config, customers, elasticity,
+                                events, files, forecast, gold, history, lifetime, marketing, profit, recommend, reviews, sales, sentiment, status, stock)
 from tillroll.plans import refresh, replay
 from tillroll.session import fresh_folder
 from tillroll.sources import landing, loading
@@ -656,6 +656,37 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return affinity.product_affinity(_kept(sales_fact(spark, root).select("customer_id", "product_id"), "baskets"))
 
 
+def monthly_close(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per month of the books, where late ones count in the next open month; loaded in two batches."""
+    ledger, booked = fresh_folder(spark, "booked-sales"), None
+    for number, part in enumerate(_batches(raw_events(spark, root)), start=1):
+        closing.book_sales(bronze.purchase_documents(part, closing.SALE_FIELDS), booked) \
+            .write.parquet(f"{ledger}/load={number}")
+        booked = spark.read.parquet(ledger)
+    return _kept(closing.monthly_close(booked), "monthly-close")
+
+
+def customer_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer earns, and the share of all profit that the best customers bring."""
+    purchases = _kept(bronze_purchase_rows(spark, root), "purchases")
+    touches = marketing.marketing_touches(raw_events(spark, root))
+    won_by = profit.first_channels(gold.refresh_fct(purchases, None, REPORT_CLOCK), touches)
+    profits = _kept(profit.customer_profits(purchases, read_table(spark, root, "product_categories"), won_by,
+                                            read_table(spark, root, "marketing_channels")), "profits")
+    return profit.with_profit_share(_kept(profit.in_ranges(profits), "profit-ranges"))
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Fits and saves five groups of customers who buy alike; returns every customer's group."""
+    totals = _kept(customer_totals(spark, root), "customer-totals")
+    points = _kept(clusters.customer_points(totals), "customer-points")
+    if points.isEmpty():
+        return points.select("customer_id", *clusters.MEASURES, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    model = clusters.fit_clusters(_kept(clusters.point_cells(points), "customer-cells"))
+    model.write().save(fresh_folder(spark, "customer-clusters"))
+    return clusters.place_customers(model, points)
+
+
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Fits and saves the purchase model; returns each customer's outlook for the next 180 days."""
     histories = _kept(lifetime.purchase_histories(sales_fact(spark, root), BEHAVIOUR_CUTOFF.date()), "purchase-histories")
