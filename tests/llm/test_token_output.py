@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from tillroll.llm.token_output import Encoder, read_tokens, write_tokens
+from tillroll.llm.token_output import Encoder, qualified, read_tokens, write_tokens
 from tillroll.llm.wavelet import WaveletMatrix
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -38,6 +38,19 @@ def test_shards_hold_all_documents_in_order(spark, tmp_path):
     assert read_tokens(write_tokens(docs.limit(0), TOKENIZER, str(tmp_path / "none"))).count() == 0
 
 
+def test_folder_without_scheme_is_on_the_default_file_system(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert qualified(spark, "/work/tokens") == "file:/work/tokens"
+    conf.set("fs.viewfs.mounttable.cluster.link./work", tmp_path.as_uri())
+    conf.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert qualified(spark, "/work/tokens") == "viewfs://cluster/work/tokens"
+        assert qualified(spark, "file:/work/tokens") == "file:/work/tokens"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
 def test_wavelet_matrix_answers_from_the_planes():
     ids = np.random.default_rng(1).zipf(1.3, 20_000) % 3_000
     matrix = WaveletMatrix.build(ids)

@@ -77,6 +77,13 @@ def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
         else (pyarrow.fs.LocalFileSystem(), path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark resolves it: without a scheme, the cluster's default one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(place).toString()
+
+
 class Encoder:
     """Encodes texts, remembering the ids of chunks between blanks.
 
@@ -186,6 +193,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, text: str = "text
     """
     spark = docs.sparkSession
     ship_package(spark)
+    folder = qualified(spark, folder)
     ordered = (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     ordered.mapInArrow(_write(tokenizer, end_id, folder, shard_tokens), MANIFEST) \
