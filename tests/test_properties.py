@@ -84,6 +84,16 @@ def test_refresh_from_raw_twice_adds_nothing_to_gold(spark, data_root, tmp_path)
     assert bronze_loads == 2
 
 
+def test_loads_without_purchases_leave_an_empty_fact(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_events.parquet"))
+    layout = refresh.Layout(str(tmp_path / "deploy"))
+    for kind in ("campaign", "other"):
+        counts = refresh.refresh_from_raw(spark, raw.where(F.col("event_type") == kind), layout, NOW)["fct"]
+        assert (counts.offered, counts.loaded, counts.skipped) == (0, 0, 0)
+    counts = refresh.refresh_from_raw(spark, raw, layout, NOW)["fct"]
+    assert counts.loaded == counts.offered > 0
+
+
 def test_reports_read_written_gold_tables_when_present(spark, data_root, tmp_path):
     from tillroll.plans import jobs
     src = os.path.join(data_root, "sf0.001")

@@ -93,6 +93,40 @@ def test_bronze_and_gold_streams_match_batch(spark, data_root, tmp_path):
     assert dim.count() == bronze.bronze_customers(raw, NOW).select("customer_id").distinct().count()
 
 
+def test_gold_stream_takes_batches_without_bronze_rows(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_events.parquet"))
+    purchases = raw.where("event_type = 'purchase'").orderBy("event_id").limit(5)
+    others = raw.where("event_type NOT IN ('purchase', 'customer_profile')")
+    source, layout = str(tmp_path / "source"), stream_refresh.StreamLayout(str(tmp_path / "out"))
+    for rows in (others, purchases, purchases):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        stream = table_stream(spark, source, raw.schema, 1)
+        stream_refresh.stream_to_gold(stream, layout, clock=lambda: NOW, available_now=True).awaitTermination()
+    dim, fct = stream_refresh.read_gold(spark, layout)
+    assert dim.count() == 0
+    assert _multiset(fct.select("event_id")) == _multiset(purchases.select("event_id"))
+
+
+def test_batch_reads_only_ids_near_its_own(spark, tmp_path):
+    def numbered(numbers):
+        return spark.createDataFrame([(f"PURCH_EVT_{n:012d}",) for n in numbers], "event_id string")
+
+    path = str(tmp_path / "ids")
+    assert stream_refresh.earlier_ids(numbered([1]), "event_id", path, 0) is None
+    for batch_id in range(6):
+        start = batch_id * 1_000_000
+        stream_refresh.save_ids(numbered(range(start, start + 50)), "event_id", path, batch_id)
+    sent_again = numbered([1_000_007, 6_000_000, 6_000_001])
+    found = stream_refresh.earlier_ids(sent_again, "event_id", path, 6)
+    assert found.count() == 50
+    assert _multiset(sent_again.join(found, "event_id", "left_semi")) == [("PURCH_EVT_000001000007",)]
+    assert stream_refresh.earlier_ids(sent_again, "event_id", path, 1).count() == 0
+    assert stream_refresh.earlier_ids(numbered([]), "event_id", path, 6).count() == 0
+    odd = spark.createDataFrame([("",), ("x",), ("é" * 9,)], "event_id string")
+    stream_refresh.save_ids(odd, "event_id", path, 6)
+    assert _multiset(odd.join(stream_refresh.earlier_ids(odd, "event_id", path, 7), "event_id", "left_anti")) == []
+
+
 def test_status_stream_reaches_batch_merge(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     base = spark.read.parquet(os.path.join(folder, "customer_status.parquet"))

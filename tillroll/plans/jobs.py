@@ -250,8 +250,9 @@ def incremental_fct_refresh(spark: SparkSession, root: str) -> DataFrame:
     layout = refresh.Layout(fresh_folder(spark, "gold"))
     rows = []
     for number, part in enumerate(_batches(raw_events(spark, root)), start=1):
-        counts = refresh.append_fct(spark, bronze.bronze_purchases(part, REPORT_CLOCK),
-                                    layout.fct, REPORT_CLOCK)
+        written = refresh.write_bronze(part, f"{layout.bronze}/load={number}", REPORT_CLOCK)
+        purchases = bronze.routed_table(written, bronze.PURCHASES)
+        counts = refresh.append_fct(spark, purchases, layout.fct, REPORT_CLOCK)
         rows.append((number, counts.loaded, counts.skipped))
     return spark.createDataFrame(rows, "batch int, rows_loaded bigint, rows_skipped bigint")
 

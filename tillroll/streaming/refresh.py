@@ -3,10 +3,12 @@
 Every micro-batch is parsed once and written to both bronze tables (and the
 quarantine) with one write, partitioned by route, into the folder of its
 batch id; later steps read that written copy. Gold
-rows of a batch are the batch's new keys measured against gold rows of
-*earlier* batches only, so replaying a batch after a failure reproduces the
-same rows instead of filtering out its own. The checkpoint commits a batch
-only after all of its writes have succeeded.
+rows of a batch are those whose ids no *earlier* batch has loaded, so
+replaying a batch after a failure reproduces the same rows instead of
+filtering out its own. The loaded ids are kept in a table of their own, laid
+out in blocks of neighbouring ids: a batch reads only the blocks that its own
+ids fall into, not all ids ever loaded. The checkpoint commits a batch only
+after all of its writes have succeeded.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import bronze, gold
-from tillroll.plans.refresh import table_exists
+from tillroll.plans.refresh import table_exists, write_bronze
 from tillroll.streaming.sources import batch_folder
 
+ID_BLOCKS = 1024
+
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -55,6 +59,9 @@ class StreamLayout:
     def fct(self) -> str:
         return f"{self.root}/gold/fct_sales"
 
+    def loaded_ids(self, key: str) -> str:
+        return f"{self.root}/loaded_ids/{key}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -85,15 +92,12 @@ def read_delivered(spark: SparkSession, layout: StreamLayout, columns: list[str]
     return spark.read.parquet(layout.delivered).select(*columns)
 
 
-def _write_bronze_batch(batch: DataFrame, batch_id: int, layout: StreamLayout, now: datetime) -> str:
-    folder = batch_folder(layout.bronze, batch_id)
-    bronze.route_events(batch, now).write.mode("overwrite").partitionBy("route").parquet(folder)
-    spark = batch.sparkSession
-    written = spark.read.parquet(folder)
+def _write_bronze_batch(batch: DataFrame, batch_id: int, layout: StreamLayout, now: datetime) -> DataFrame:
+    written = write_bronze(batch, batch_folder(layout.bronze, batch_id), now, mode="overwrite")
     (written.groupBy("route").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").parquet(batch_folder(layout.counts, batch_id)))
-    return folder
+    return written
 
 
 def stream_to_bronze(stream: DataFrame, layout: StreamLayout, clock: Callable[[], datetime] = utc_now,
@@ -108,10 +112,30 @@ def read_stream_bronze(spark: SparkSession, layout: StreamLayout, route: str) ->
     return bronze.routed_table(spark.read.parquet(layout.bronze), route)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def id_block(key: str) -> Column:
+    """The block of an id. Ids that differ only in their last six characters share one.
+
+    Producers number their events, so new ids fall into few blocks. Ids
+    without such an order spread over all blocks.
+    """
+    stem = F.substring(F.col(key), F.lit(1), F.length(key) - 6)
+    return F.pmod(F.xxhash64(stem), F.lit(ID_BLOCKS)).cast("int")
+
+
+def save_ids(rows: DataFrame, key: str, path: str, batch_id: int) -> None:
+    """Records the ids that a batch has loaded."""
+    (rows.select(key, id_block(key).alias("id_block")).hint("rebalance", "id_block")
+         .write.mode("overwrite").partitionBy("id_block").parquet(batch_folder(path, batch_id)))
+
+
+def earlier_ids(offered: DataFrame, key: str, path: str, batch_id: int) -> DataFrame | None:
+    """Ids loaded before ``batch_id``, from the blocks that the offered rows fall into."""
+    spark = offered.sparkSession
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    blocks = [row[0] for row in offered.select(id_block(key)).distinct().collect()]
+    return (spark.read.schema(f"{key} string, id_block int, batch_id bigint").parquet(path)
+                 .where((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks)))
 
 
 def stream_to_gold(stream: DataFrame, layout: StreamLayout, clock: Callable[[], datetime] = utc_now,
@@ -124,15 +148,13 @@ def stream_to_gold(stream: DataFrame, layout: StreamLayout, clock: Callable[[],
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = clock()
-        spark = batch.sparkSession
-        folder = _write_bronze_batch(batch, batch_id, layout, now)
-        written = spark.read.parquet(folder)
-        profiles = bronze.routed_table(written, bronze.CUSTOMERS)
-        purchases = bronze.routed_table(written, bronze.PURCHASES)
-        gold.refresh_dim(profiles, _earlier(spark, layout.dim, batch_id), now) \
-            .write.mode("overwrite").parquet(batch_folder(layout.dim, batch_id))
-        gold.refresh_fct(purchases, _earlier(spark, layout.fct, batch_id), now) \
-            .write.mode("overwrite").parquet(batch_folder(layout.fct, batch_id))
+        written = _write_bronze_batch(batch, batch_id, layout, now)
+        for route, key, table, load in ((bronze.CUSTOMERS, "customer_id", layout.dim, gold.refresh_dim),
+                                        (bronze.PURCHASES, "event_id", layout.fct, gold.refresh_fct)):
+            offered, ids = bronze.routed_table(written, route), layout.loaded_ids(key)
+            folder = batch_folder(table, batch_id)
+            load(offered, earlier_ids(offered, key, ids, batch_id), now).write.mode("overwrite").parquet(folder)
+            save_ids(batch.sparkSession.read.parquet(folder), key, ids, batch_id)
     return _start(stream, handle, layout.checkpoint("gold"), trigger, available_now)
 
 
