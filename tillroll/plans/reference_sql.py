@@ -2,25 +2,93 @@
 
 Every statement runs over the input tables registered as views under their
 names (``raw_events``, ``customer_status``, ...). The bronze and gold layers
-are restated as common table expressions built from the same field lists the
-Spark jobs use, so a statement reads like the definition of its report.
+are restated as common table expressions, so a statement reads like the
+definition of its report.
 Queries whose result is learned, approximate or sampled have no statement.
 """
 
 from __future__ import annotations
 
-from tillroll.operators.bronze import CUSTOMER_FIELDS, PURCHASE_FIELDS
-from tillroll.functions.payload import ISO_DATETIME
+from typing import NamedTuple
 
 NOW = "TIMESTAMP '2026-01-01 00:00:00'"
 AS_OF = "DATE '2026-01-01'"
 
+# What the two bronze tables take from a payload: column, type and path. Written out here and not
+# imported, so that a wrong path in the jobs shows as a difference.
+CUSTOMER_PATHS = """
+event_id string $.event_id
+customer_id string $.customer_id
+last_profile_update timestamp $.timestamp
+customer_segment string $.data.customer_segment
+age bigint $.data.age
+annual_income bigint $.data.income
+state string $.data.location.state
+city string $.data.location.city
+zip_code string $.data.location.zip_code
+days_since_last_purchase bigint $.data.behavioral_metrics.days_since_last_purchase
+total_orders bigint $.data.behavioral_metrics.total_orders
+avg_order_value double $.data.behavioral_metrics.avg_order_value
+churn_probability double $.data.behavioral_metrics.churn_probability
+lifetime_value double $.data.behavioral_metrics.lifetime_value
+primary_category string $.data.preferences.primary_category
+communication_channel string $.data.preferences.communication_channel
+price_sensitivity double $.data.preferences.price_sensitivity
+"""
+
+PURCHASE_PATHS = """
+event_id string $.event_id
+customer_id string $.customer_id
+order_id string $.data.order_id
+purchase_timestamp timestamp $.timestamp
+product_id string $.data.product_details.product_id
+product_category string $.data.product_details.category
+product_subcategory string $.data.product_details.subcategory
+brand string $.data.product_details.brand
+unit_price double $.data.product_details.unit_price
+quantity bigint $.data.product_details.quantity
+line_total double $.data.product_details.total_amount
+subtotal double $.data.pricing.subtotal
+discount_amount double $.data.pricing.discount_amount
+tax_amount double $.data.pricing.tax_amount
+shipping_cost double $.data.pricing.shipping_cost
+final_total double $.data.pricing.final_total
+sales_channel string $.data.channel.platform
+device_type string $.data.channel.device_type
+payment_method string $.data.channel.payment_method
+warehouse_id string $.data.fulfillment.warehouse_id
+shipping_method string $.data.fulfillment.shipping_method
+estimated_delivery_date timestamp $.data.fulfillment.estimated_delivery
+customer_segment string $.data.ml_features.customer_segment
+is_repeat_customer boolean $.data.ml_features.is_repeat_customer
+cart_abandonment_risk double $.data.ml_features.cart_abandonment_risk
+return_probability double $.data.ml_features.return_probability
+upsell_potential double $.data.ml_features.upsell_potential
+"""
+
+TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
+
+class Field(NamedTuple):
+    name: str
+    kind: str
+    path: str
+
+    @property
+    def checked(self) -> bool:
+        """Whether an unreadable value keeps the row out."""
+        return self.kind in ("bigint", "double", "timestamp")
+
+
+CUSTOMER_FIELDS, PURCHASE_FIELDS = ([Field(*line.split()) for line in paths.split("\n") if line]
+                                    for paths in (CUSTOMER_PATHS, PURCHASE_PATHS))
+
 
 def _typed(text: str, kind: str) -> str:
     if kind == "string":
         return text
     if kind == "timestamp":
-        return (f"CASE WHEN regexp_matches({text}, '{ISO_DATETIME}') "
+        return (f"CASE WHEN regexp_matches({text}, '{TIME}') "
                 f"THEN TRY_CAST(replace({text}, ' ', 'T') AS TIMESTAMP) END")
     return f"TRY_CAST({text} AS {kind.upper()})"
 
