@@ -60,6 +60,27 @@ def test_shared_lines(spark):
     assert {r["lines_removed"] for r in remove_shared_lines(docs, min_sites=5).collect()} == {0}
 
 
+def test_shared_lines_with_repeated_rows_and_a_clashing_column(spark):
+    rows = [(i // 2 if i < 12 else None, f"own text {i // 2}\nSUBSCRIBE now", f"s{i // 2 % 4}", "old") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lines_removed string")
+    cleaned = remove_shared_lines(docs, min_sites=4)
+    assert sorted(cleaned.columns) == sorted(docs.columns)
+    assert sorted((r["text"], r["lines_removed"]) for r in cleaned.collect()) == \
+        sorted((f"own text {i // 2}", 1) for i in range(16))
+    assert remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_leak_at_the_end_of_a_very_long_text(spark):
+    item = "which river runs through the old town of the northern harbour city and what is it called"
+    texts = [(1, "filler words without meaning " * 50_000 + item, 0), (2, "filler words without meaning " * 50_000, 0)]
+    docs = spark.createDataFrame(texts * 2, "doc_id bigint, text string, leaks int")
+    items = split_items(spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    found = find_leaks(docs, items)
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"], [leak["item_id"] for leak in r["leaks"]]) for r in found.select("doc_id", "leaks").collect()) \
+        == [(1, [7]), (1, [7]), (2, []), (2, [])]
+
+
 def test_fingerprints_choose_the_rightmost_least_hash(spark):
     texts = [None, "", "one", "a b c d e f", " ".join("ab"[i % 2] for i in range(40)), " ".join(map(str, range(100)))]
     rows = with_fingerprint(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string"), "text", "f", 2, 4)
@@ -78,3 +99,16 @@ def test_next_row_over_many_ranges(spark):
     assert found == {i * i: str(i - 1 or 499) for i in range(1, 500)}
     assert with_next(rows.limit(1), "k", {"n": "text"}).first()["n"] == "1"
     assert with_next(rows.limit(0), "k", {"n": "text"}).count() == 0
+
+
+def test_next_row_with_null_and_equal_ids(spark):
+    ids = [None, None, None, *[5] * 30, *range(40), -3]
+    rows = spark.createDataFrame([(k, str(i)) for i, k in enumerate(ids)], "k bigint, text string")
+    follows = {r["text"]: r["n"] for r in with_next(rows, "k", {"n": "text"}, rows_at_once=10).collect()}
+    order, at = [], "0"
+    while at not in order:
+        order.append(at)
+        at = follows[at]
+    assert at == "0" and len(order) == len(ids)
+    keys = [-100 if ids[int(text)] is None else ids[int(text)] for text in order]
+    assert sum(after > before for before, after in zip(keys, keys[1:] + keys[:1])) == 1
