@@ -128,14 +128,20 @@ def save_ids(rows: DataFrame, key: str, path: str, batch_id: int) -> None:
          .write.mode("overwrite").partitionBy("id_block").parquet(batch_folder(path, batch_id)))
 
 
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str = "batch_id bigint") -> DataFrame | None:
+    """Rows that batches before ``batch_id`` wrote to the table at ``path``, None if there is no table."""
+    if not table_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+
+
 def earlier_ids(offered: DataFrame, key: str, path: str, batch_id: int) -> DataFrame | None:
     """Ids loaded before ``batch_id``, from the blocks that the offered rows fall into."""
-    spark = offered.sparkSession
-    if not table_exists(spark, path):
+    earlier = _earlier(offered.sparkSession, path, batch_id, f"{key} string, id_block int, batch_id bigint")
+    if earlier is None:
         return None
     blocks = [row[0] for row in offered.select(id_block(key)).distinct().collect()]
-    return (spark.read.schema(f"{key} string, id_block int, batch_id bigint").parquet(path)
-                 .where((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks)))
+    return earlier.where(F.col("id_block").isin(blocks))
 
 
 def stream_to_gold(stream: DataFrame, layout: StreamLayout, clock: Callable[[], datetime] = utc_now,
