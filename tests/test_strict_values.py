@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tillroll.functions.payload import Field, PathReader, parse_object
+from tillroll.functions.payload import Field, PathReader, parse_object, text_at
 from tillroll.operators import assign, audit, classifier, config, reviews, sales, sentiment
 from tillroll.streaming import refresh as stream_refresh
 
@@ -37,6 +37,19 @@ def test_numbers_are_read_only_from_numbers(spark):
         False, False, True, True, True, True, False, False, False, False, False, True, True]
 
 
+def test_one_walk_through_a_document_reads_every_path(spark):
+    texts = ['{"a":"x","b":{"c":1.50,"d":{"e":true}}}', '{"b":"text"}', '{"b":[{"c":1}]}', '{"b":null,"a":null}', '{"A":1,"B":{"c":2}}',
+             '{"a":{"k":[1,2]},"b":{"c":1e3,"d":5}}', '{}', "[]", '{"a":"","b":{"c":"2","d":{"e":"no","f":0}}}']
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_object(F.col("t")).alias("doc"))
+    paths = ["$.a", "$.b.c", "$.b.d.e"]
+    reader = PathReader([Field(path, path) for path in paths])
+    read = reader.generate(docs, "doc", keep=["i"])
+    one_by_one = docs.select("i", *[text_at(F.col("doc"), path) for path in paths])
+    assert sorted(map(tuple, read.select("i", *map(reader.text, paths)).collect())) == sorted(map(tuple, one_by_one.collect()))
+    generated = next(line for line in read._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate inline" in line)
+    assert generated.count("variant_get(") == 1
+
+
 def test_totals_that_differ_by_exactly_a_cent_agree(spark):
     def row(event, price, discount, total):
         return Row(event_id=event, unit_price=price, quantity=1, discount_amount=discount, shipping_cost=0.0, final_total=total)
