@@ -86,3 +86,20 @@ def test_folder_listing_reads_a_real_folder_recursively(spark, tmp_path):
     assert sorted(r.relative_path for r in jpgs) == ["2025/01/a.jpg", "archive/b.jpg"]
     with_bytes = landing.folder_listing(spark, str(root), pattern="*.jpg", with_content=True)
     assert sorted(bytes(r.content) for r in with_bytes.collect()) == [b"\xff\xd8 one", b"\xff\xd8 two"]
+
+
+def test_landing_reads_each_document_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Documents made up for the test; the last one is cut off on purpose.
+    texts = ['{"event_id": "a", "event_type": "purchase", "timestamp": "2025-03-04 05:06:07"}', '{"event_id": "b"}', '{"event_id']
+    documents = spark.createDataFrame([(t,) for t in texts], "raw_data string") \
+        .select(F.udf(counted, "string").asNondeterministic()("raw_data").alias("raw_data"))
+    landed = landing.land_events(documents, str(tmp_path / "env"), str(tmp_path / "q"), NOW)
+    assert [r["event_id"] for r in landed.collect()] == ["a"]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 2
+    assert read.value == 3
