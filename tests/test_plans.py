@@ -32,3 +32,16 @@ def test_latest_profile_combines_before_the_shuffle(spark, data_root):
 def test_top_sellers_limit_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.product_top_sellers(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("rows, other", [(jobs.bronze_purchase_rows, "customer_profile"), (jobs.bronze_customer_rows, "purchase")])
+def test_payloads_of_other_types_are_dropped_before_they_are_parsed(spark, tmp_path, rows, other):
+    # Payloads made up for the test; the last spells its type with an escape.
+    wanted = "purchase" if other == "customer_profile" else "customer_profile"
+    payload = '{{"event_id": "{}", "event_type": "{}", "customer_id": "C", "data": {{"order_id": "O"}}}}'
+    texts = [payload.format("a", wanted), payload.format("b", other), payload.format("c", f"\\u{ord(wanted[0]):04x}{wanted[1:]}"), None]
+    spark.createDataFrame([(t,) for t in texts], "raw_data string").write.parquet(str(tmp_path / "raw_events.parquet"))
+    loaded = rows(spark, str(tmp_path))
+    assert sorted(r["event_id"] for r in loaded.collect()) == ["a", "c"]
+    scan = next(line for line in _plan(loaded).splitlines() if "PushedFilters" in line)
+    assert f'StringContains(raw_data,"{wanted}")' in scan
